@@ -121,6 +121,18 @@ def check_expected(spark: SparkSession, checks: Sequence[tuple[str, list[tuple]]
             raise CheckFailed(f"unexpected result for: {sql}")
 
 
+def bag_digest(df: DataFrame) -> tuple:
+    """Row count and order-free sums of two row hashes: equal bags of rows
+    give equal digests, computed by one aggregation without a shuffle of rows."""
+    cols = [F.col(c) for c in df.columns]
+    h1 = F.xxhash64(*cols)
+    h2 = F.hash(*cols).cast("long")
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(h1.cast("decimal(38,0)")).alias("a"),
+                 F.sum(h2.cast("decimal(38,0)")).alias("b")).first()
+    return (row["n"], row["a"], row["b"])
+
+
 def check_schema(df: DataFrame, expected: T.StructType) -> bool:
     """Column names and types match, ignoring nullability."""
     got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwright.functions.scalars import epoch_ms_to_timestamp, weekday, whole_number
+from sparkwright.operators.loads import write_partitioned
 from sparkwright.operators.scans import dense_ids, number_rows
 from sparkwright.plans.activity import plays
 
@@ -271,16 +272,14 @@ def build_lake_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     overwrites every table. Returns the table locations."""
     out = {t: f"{output.rstrip('/')}/{t}" for t in STAR_TABLES}
     songs = song_dimension(catalog, with_artist_name=True)
-    (songs.repartition("year", "artist_id").write.mode("overwrite")
-     .partitionBy("year", "artist_id").parquet(out["songs"]))
+    write_partitioned(songs, out["songs"], ["year", "artist_id"], files_per_value=1)
     artist_dimension(catalog).write.mode("overwrite").parquet(out["artists"])
     played = plays(log).persist()
     try:
         user_dimension_distinct(played).write.mode("overwrite").parquet(out["users"])
-        (time_dimension(play_times(played)).write.mode("overwrite")
-         .partitionBy("year", "month").parquet(out["time"]))
-        (fact_plays_matched(played, catalog).write.mode("overwrite")
-         .partitionBy("year", "month").parquet(out["songplays"]))
+        time = time_dimension(play_times(played))
+        write_partitioned(time, out["time"], ["year", "month"])
+        write_partitioned(fact_plays_matched(played, catalog), out["songplays"], ["year", "month"])
     finally:
         played.unpersist()
     return out

@@ -490,8 +490,9 @@ def payment_month_partitions(payment, lo: dt.date, hi: dt.date) -> DataFrame:
 
 def write_month_partitions(routed: DataFrame, accepted: str, rejected: str) -> None:
     """Accepted rows to a table partitioned by month, rejects to their own output."""
-    (routed.filter(F.col("partition_month").isNotNull()).write.mode("overwrite")
-     .partitionBy("partition_month").parquet(accepted))
+    from sparkwright.operators.loads import write_partitioned
+    write_partitioned(routed.filter(F.col("partition_month").isNotNull()), accepted,
+                      ["partition_month"])
     routed.filter(F.col("partition_month").isNull()).drop("partition_month") \
         .write.mode("overwrite").parquet(rejected)
 

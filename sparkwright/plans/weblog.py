@@ -19,31 +19,46 @@ ACCESS_LOG_FIELDS = ["host", "client_identd", "user_id", "date_time", "method",
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
 
+# Two line feeds never occur inside a field: every field but the time stamp
+# is free of whitespace, and the time stamp holds exactly one blank.
+_SEP = "\n\n"
+
+
 def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     """Typed fields per line; ``is_valid`` is false and every field null for
     lines that do not match. ``local_time`` ignores the offset; ``ts`` is the
-    UTC instant."""
-    v = F.col(col)
-    ok = v.rlike(ACCESS_LOG_PATTERN)
-    g = {n: F.when(ok, F.regexp_extract(v, ACCESS_LOG_PATTERN, i + 1))
-         for i, n in enumerate(ACCESS_LOG_FIELDS)}
+    UTC instant.
+
+    The pattern runs once per line: one replacement rewrites a matching line
+    as its nine groups joined by a separator, which is then split.
+    """
+    whole = "(?s)" + ACCESS_LOG_PATTERN + ".*"
+    joined = F.regexp_replace(F.col(col), whole, _SEP.join(f"${i}" for i in range(1, 10)))
+    # A matching line changes under the replacement; its fields are split
+    # once into an array (null for other lines) that the columns below index.
+    raw = F.col(col)
+    ok = F.coalesce(joined != raw, F.lit(False))
+    parsed = lines.select(raw.alias("value"), ok.alias("is_valid"),
+                          F.when(ok, F.split(joined, _SEP, -1)).alias("_parts"))
+    g = {n: F.element_at("_parts", i + 1) for i, n in enumerate(ACCESS_LOG_FIELDS)}
     size = g["size"]
     content_size = (F.when(size == "-", F.lit(0).cast("bigint"))
                     .when(size.rlike(r"^[0-9]+$"), size.try_cast("bigint")))
     stamp = F.regexp_extract(g["date_time"], r"^([\w:/]+)\s", 1)
-    local_time = F.try_to_timestamp(stamp, F.lit(LOG_TIME_FORMAT))
-    offset = F.regexp_extract(g["date_time"], r"([+\-])(\d{2})(\d{2})$", 0)
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_s = sign * (F.substring(offset, 2, 2).cast("int") * 3600
-                       + F.substring(offset, 4, 2).cast("int") * 60)
-    ts = F.timestamp_seconds(F.unix_seconds(local_time) - offset_s)
-    return lines.select(
-        v.alias("value"), g["host"].alias("host"), g["client_identd"].alias("client_identd"),
-        g["user_id"].alias("user_id"), g["date_time"].alias("date_time"),
-        g["method"].alias("method"), g["endpoint"].alias("endpoint"),
-        g["protocol"].alias("protocol"), g["response_code"].cast("int").alias("response_code"),
-        content_size.alias("content_size"), local_time.alias("local_time"), ts.alias("ts"),
-        ok.alias("is_valid"))
+    offset = F.regexp_extract(g["date_time"], r"[+\-]\d{4}$", 0)
+    fields = parsed.select(
+        "value", *[g[n].alias(n) for n in ACCESS_LOG_FIELDS[:7]],
+        g["response_code"].cast("int").alias("response_code"),
+        content_size.alias("content_size"),
+        F.try_to_timestamp(stamp, F.lit(LOG_TIME_FORMAT)).alias("local_time"),
+        offset.alias("_offset"), "is_valid")
+    o = F.col("_offset")
+    sign = F.when(F.substring(o, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_s = sign * (F.substring(o, 2, 2).cast("int") * 3600
+                       + F.substring(o, 4, 2).cast("int") * 60)
+    ts = F.timestamp_seconds(F.unix_seconds("local_time") - offset_s)
+    return fields.select("value", *ACCESS_LOG_FIELDS[:7], "response_code", "content_size",
+                         "local_time", ts.alias("ts"), "is_valid")
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
