@@ -523,3 +523,14 @@ LAKE_SONGS_SCHEMA = T.StructType([
     T.StructField("year", T.LongType()),
     T.StructField("artist_id", T.StringType()),
 ])
+
+
+def session_lengths(spark, root):
+    return activity.session_lengths(_log(spark, root))
+
+
+SESSION_LENGTHS_SQL = """
+SELECT userId, sessionId, COUNT(*) AS actions, COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+  MIN(ts) AS first_ts, MAX(ts) AS last_ts, MAX(ts) - MIN(ts) AS duration_ms
+FROM listen_events GROUP BY userId, sessionId
+"""

@@ -80,3 +80,13 @@ SELECT host, endpoint, content_size, local_time - to_seconds(offset_s) AS ts FRO
 WHERE is_valid AND content_size IS NOT NULL
 ORDER BY content_size DESC, ts ASC, value ASC LIMIT 10
 """
+
+
+def invalid_access_lines(spark, root):
+    """Lines that do not parse, each with how often it occurs."""
+    return X.invalid_line_counts(_parsed(spark, root))
+
+
+INVALID_ACCESS_LINES_SQL = "WITH " + _PARSED_CTE + """
+SELECT value, COUNT(*) AS lines FROM parsed WHERE NOT is_valid GROUP BY value
+"""

@@ -185,3 +185,12 @@ def song_listeners(log: DataFrame) -> DataFrame:
                       F.struct("ts", "sessionId", "itemInSession"))
     return (rows.groupBy("song", "user_id").agg(latest.alias("_n"))
             .select("song", "user_id", "_n.first_name", "_n.last_name"))
+
+
+def session_lengths(log: DataFrame) -> DataFrame:
+    """Per (user, session): actions, plays, and first and last action time."""
+    return (log.groupBy("userId", "sessionId")
+            .agg(F.count(F.lit(1)).alias("actions"),
+                 F.count_if(F.col("page") == PLAY).alias("plays"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            .withColumn("duration_ms", F.col("last_ts") - F.col("first_ts")))

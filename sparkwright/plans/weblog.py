@@ -66,6 +66,12 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("is_valid")).select("value")
 
 
+def invalid_line_counts(parsed: DataFrame) -> DataFrame:
+    """Each line that did not parse, with its number of occurrences."""
+    return (parsed.filter(~F.col("is_valid")).groupBy("value")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 def top_hosts(parsed: DataFrame, k: int = 10) -> DataFrame:
     return (parsed.filter(F.col("is_valid")).groupBy("host")
             .agg(F.count(F.lit(1)).alias("requests"))
