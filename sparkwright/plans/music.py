@@ -25,8 +25,8 @@ from sparkwright.operators.loads import write_partitioned
 from sparkwright.operators.scans import dense_ids, number_rows
 from sparkwright.plans.activity import plays
 
-# Event-time buckets (one second) for numbering plays in time order.
-PLAY_ID_BUCKET_MS = 1_000
+# Event-time buckets (ten seconds) for numbering plays in time order.
+PLAY_ID_BUCKET_MS = 10_000
 
 
 # Dimensions ---------------------------------------------------------------
