@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwright.plans import activity
+from sparkwright.sources.files import CSV_READ, CSV_TEXT
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {**CSV_TEXT, "header": "true"}
 
 CONSOLIDATED_SCHEMA = T.StructType([
     T.StructField("artist", T.StringType()),
@@ -64,7 +64,8 @@ def build_event_query_tables(spark: SparkSession, log: DataFrame, location: str,
     tag = base.rsplit("-", 1)[-1]
     csv_path = f"{base}/event_datafile"
     activity.consolidated_events(log).write.mode("overwrite").options(**CSV_OPTIONS).csv(csv_path)
-    events = spark.read.schema(CONSOLIDATED_SCHEMA).options(**CSV_OPTIONS).csv(csv_path)
+    events = (spark.read.schema(CONSOLIDATED_SCHEMA).options(**CSV_READ).option("header", "true")
+              .csv(csv_path))
     save_query_table(activity.session_item(log), f"session_item_{tag}", f"{base}/session_item",
                      ["session_id"], ["item_in_session"], n)
     save_query_table(activity.session_playlist(log), f"session_playlist_{tag}",
