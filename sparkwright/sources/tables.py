@@ -25,7 +25,12 @@ def _as_instants(schema: T.StructType) -> T.StructType:
 
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` under ``root``; an explicit schema wins over the file's."""
+    """Read table ``name`` under ``root``; an explicit schema wins over the file's.
+
+    The jobs define hours, days and months in UTC, so reading pins the
+    session time zone to UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     path = table_path(root, name)
     if schema is None:
         schema = _as_instants(spark.read.parquet(path).schema)
