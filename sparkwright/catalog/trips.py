@@ -105,11 +105,11 @@ FROM bike_trips GROUP BY bikeid
 def trips_merge_by_key(spark, root):
     """Merge the export into a fresh keyed trips table, then merge it again:
     the second merge must not change the rows."""
-    table = VersionedTable(spark, fresh_location(spark, "trips_merge_by_key"))
+    table = K.trips_table(spark, fresh_location(spark, "trips_merge_by_key"))
     trips = _trips(spark, root)
     K.merge_trips(table, trips)
     K.merge_trips(table, trips)
-    return table.read()
+    return K.read_trips(table)
 
 
 TRIPS_MERGE_BY_KEY_SQL = """

@@ -91,14 +91,28 @@ def trip_duration_facts(trips: DataFrame) -> DataFrame:
 
 # Loads ------------------------------------------------------------------------
 
+TRIP_PARTITION = "start_month"
+
+
+def trips_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The keyed trips table, partitioned by the month a trip starts in, so
+    reloading one month's export rewrites only that month."""
+    return VersionedTable(spark, path, [TRIP_PARTITION])
+
+
 def merge_trips(table: VersionedTable, batch: DataFrame) -> int:
     """Merge a trip export into the trips table keyed by ``trip_id``; checks
-    the new version has rows and a unique key before switching to it."""
+    the rewritten months have rows and a unique key before switching."""
     def checks(written: DataFrame) -> None:
         quality.assert_passed(quality.table_presence({"trips": written}))
         quality.assert_passed(quality.check_unique(written, "trips", ["trip_id"]))
-    return merge_by_key(table, batch.select(*schemas.BIKE_TRIPS.fieldNames()), ["trip_id"],
-                        checks=checks)
+    rows = batch.select(*schemas.BIKE_TRIPS.fieldNames()) \
+        .withColumn(TRIP_PARTITION, F.date_format("start_time", "yyyy-MM"))
+    return merge_by_key(table, rows, ["trip_id"], checks=checks)
+
+
+def read_trips(table: VersionedTable) -> DataFrame:
+    return table.read().select(*schemas.BIKE_TRIPS.fieldNames())
 
 
 def months_between(first: str, last: str) -> list[tuple[int, int]]:

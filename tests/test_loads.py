@@ -120,3 +120,14 @@ def test_incremental_load_rerun_adds_nothing(spark, sf001):
     first = spark.read.parquet(f"{out}/sink").count()
     incremental_play_load(*args, file_pattern="listen_events.parquet")
     assert spark.read.parquet(f"{out}/sink").count() == first > 0
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark):
+    table = VersionedTable(spark, fresh_location(spark, "part-merge"), ["m"])
+    a = spark.createDataFrame([(1, "01", "a"), (2, "02", "b"), (3, "02", "c")],
+                              "k long, m string, v string")
+    merge_by_key(table, a, ["k"])
+    merge_by_key(table, spark.createDataFrame([(2, "02", "B")], "k long, m string, v string"), ["k"])
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    manifest = table._manifest(table.current_version())
+    assert manifest == {"m=01": 1, "m=02": 2}
