@@ -97,7 +97,7 @@ def play_times(log: DataFrame) -> DataFrame:
 
 # Facts --------------------------------------------------------------------
 
-def _exact_key(catalog: DataFrame):
+def _exact_key():
     return [F.col("song") == F.col("title"), F.col("artist") == F.col("artist_name"),
             F.col("length") == F.col("duration")]
 
@@ -114,7 +114,7 @@ def fact_plays_matched(log: DataFrame, catalog: DataFrame) -> DataFrame:
                            "duration").distinct()
     p = plays(log).select("ts", "userId", "level", "sessionId", "location", "userAgent",
                           "song", "artist", "length")
-    joined = p.join(songs, _exact_key(songs), "inner")
+    joined = p.join(songs, _exact_key(), "inner")
     start = epoch_ms_to_timestamp("ts")
     return joined.select(
         F.monotonically_increasing_id().alias("songplay_id"),
@@ -170,7 +170,7 @@ def fact_plays_lookup(log: DataFrame, catalog: DataFrame, with_id: bool = True)
     (or nulls), numbered 1, 2, ... in (ts, sessionId, itemInSession) order."""
     p = plays(log).select("ts", "userId", "level", "sessionId", "itemInSession", "location",
                           "userAgent", "song", "artist", "length")
-    joined = p.join(first_exact_match(catalog), _exact_key(catalog), "left")
+    joined = p.join(first_exact_match(catalog), _exact_key(), "left")
     rows = joined.select("ts", "sessionId", "itemInSession",
                          epoch_ms_to_timestamp("ts").alias("start_time"),
                          whole_number("userId").alias("user_id"), "level", "song_id",
