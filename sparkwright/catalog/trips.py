@@ -143,3 +143,19 @@ def station_checked_load(spark, root):
 
 
 STATION_CHECKED_LOAD_SQL = "SELECT * FROM bike_stations"
+
+
+def station_daily_balance(spark, root):
+    return K.station_daily_balance(_trips(spark, root))
+
+
+STATION_DAILY_BALANCE_SQL = """
+WITH r AS (
+  SELECT from_station_id AS station_id, CAST(start_time AS DATE) AS day, 1 AS d, 0 AS a
+  FROM bike_trips
+  UNION ALL
+  SELECT to_station_id, CAST(end_time AS DATE), 0, 1 FROM bike_trips)
+SELECT station_id, day, CAST(SUM(d) AS BIGINT) AS departures, CAST(SUM(a) AS BIGINT) AS arrivals,
+  CAST(SUM(a) - SUM(d) AS BIGINT) AS balance
+FROM r GROUP BY station_id, day
+"""

@@ -185,3 +185,22 @@ def checked_station_load(table: VersionedTable, stations: DataFrame) -> int:
         quality.assert_passed(quality.table_presence({"stations": written}))
         quality.assert_passed(quality.check_not_null(written, "stations", ["id", "name"]))
     return table.publish(stations.select(*schemas.BIKE_STATIONS.fieldNames()), checks)
+
+
+def station_daily_balance(trips: DataFrame) -> DataFrame:
+    """Per station and day: departures (by start day), arrivals (by end day)
+    and arrivals minus departures, for planning bike redistribution.
+
+    Both sides become signed rows of one union and one aggregation, so no
+    outer join is needed.
+    """
+    dep = trips.select(F.col("from_station_id").alias("station_id"),
+                       F.to_date("start_time").alias("day"),
+                       F.lit(1).alias("d"), F.lit(0).alias("a"))
+    arr = trips.select(F.col("to_station_id").alias("station_id"),
+                       F.to_date("end_time").alias("day"),
+                       F.lit(0).alias("d"), F.lit(1).alias("a"))
+    return (dep.unionByName(arr).groupBy("station_id", "day")
+            .agg(F.sum("d").cast("bigint").alias("departures"),
+                 F.sum("a").cast("bigint").alias("arrivals"))
+            .withColumn("balance", F.col("arrivals") - F.col("departures")))
