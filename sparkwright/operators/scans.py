@@ -120,3 +120,32 @@ def dense_ids(df: DataFrame, unique_cols: Sequence[str], name: str, start: int =
     """Gap-free ids in an open order, repeatable for the same rows."""
     n = buckets or default_buckets(df)
     return number_rows(df, list(unique_cols), hash_bucket(unique_cols, n), name, start=start)
+
+
+def ordered_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 1,
+                partitions: int | None = None) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in the order of ``order``, for any
+    distribution of values (no bucket column needed).
+
+    Rows are range-partitioned on the order from sampled bounds, sorted within
+    each partition and checkpointed to the shared checkpoint folder, which
+    fixes every partition's contents; a row's id is its partition's offset plus
+    its position. The offsets table has one row per partition, so it is
+    broadcast. Rows tied on the whole order share a partition and take
+    consecutive ids.
+    """
+    spark = df.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_oid_pid", F.spark_partition_id())
+              .withColumn("_oid_mid", F.monotonically_increasing_id())
+              .checkpoint())
+    counts = ranged.groupBy("_oid_pid").agg(F.count(F.lit(1)).alias("_oid_n"),
+                                            F.min("_oid_mid").alias("_oid_first"))
+    before = Window.orderBy("_oid_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_oid_pid", "_oid_first",
+                            F.coalesce(F.sum("_oid_n").over(before), F.lit(0)).alias("_oid_off"))
+    out = ranged.join(F.broadcast(offsets), "_oid_pid")
+    ids = F.col("_oid_off") + (F.col("_oid_mid") - F.col("_oid_first")) + F.lit(start)
+    return out.withColumn(name, ids.cast("long")).drop("_oid_pid", "_oid_mid", "_oid_first",
+                                                       "_oid_off")

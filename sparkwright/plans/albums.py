@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.operators.quality import CheckFailed
-from sparkwright.operators.scans import number_rows
+from sparkwright.operators.scans import ordered_ids
 
 
 def album_library(catalog: DataFrame) -> DataFrame:
@@ -31,17 +31,11 @@ def to_first_normal_form(albums: DataFrame, list_col: str = "songs") -> DataFram
                 "song")
 
 
-def _name_bucket(col: str):
-    """A bucket that never decreases along the name order: its first two characters."""
-    return F.substring(F.col(col), 1, 2)
-
-
 def to_third_normal_form(first_nf: DataFrame) -> dict[str, DataFrame]:
     """Artists, albums and songs with ids numbered 1, 2, ... in name order."""
-    artists = number_rows(first_nf.select("artist_name").distinct(), ["artist_name"],
-                          _name_bucket("artist_name"), "artist_id")
-    albums = number_rows(first_nf.select("artist_name", "year").distinct(),
-                         ["artist_name", "year"], _name_bucket("artist_name"), "album_id")
+    artists = ordered_ids(first_nf.select("artist_name").distinct(), ["artist_name"], "artist_id")
+    albums = ordered_ids(first_nf.select("artist_name", "year").distinct(),
+                         ["artist_name", "year"], "album_id")
     songs = (first_nf.join(albums, ["artist_name", "year"])
              .select("album_id", "position", "song"))
     album_table = albums.join(artists, "artist_name").select("album_id", "artist_id", "year")

@@ -69,3 +69,13 @@ def test_dense_ids_are_gap_free_and_repeatable(spark):
     assert ids == list(range(5000))
     b = dense_ids(df, ["pid"], "sid", start=0, buckets=13)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_ordered_ids_follow_the_order(spark):
+    from sparkwright.operators.scans import ordered_ids
+    names = [f"{c}{i:03d}" for c in "TTTTTabz" for i in range(40)]
+    df = spark.createDataFrame([(n,) for n in set(names)], "name string")
+    got = ordered_ids(df, ["name"], "id", partitions=5).collect()
+    by_id = [r.name for r in sorted(got, key=lambda r: r.id)]
+    assert by_id == sorted(set(names))
+    assert sorted(r.id for r in got) == list(range(1, len(set(names)) + 1))
