@@ -40,8 +40,13 @@ def default_buckets(spark: SparkSession) -> int:
 
 def save_query_table(df: DataFrame, name: str, location: str, partition_key: Sequence[str],
                      clustering: Sequence[str], buckets: int) -> None:
-    """Store ``df`` bucketed on ``partition_key`` and sorted by the full key."""
-    (df.write.mode("overwrite").format("parquet").option("path", location)
+    """Store ``df`` bucketed on ``partition_key`` and sorted by the full key.
+
+    Rows are first hash-partitioned the way bucketing hashes them, so each
+    task writes one bucket's file instead of a file for every bucket.
+    """
+    (df.repartition(buckets, *partition_key)
+     .write.mode("overwrite").format("parquet").option("path", location)
      .bucketBy(buckets, *partition_key).sortBy(*partition_key, *clustering)
      .saveAsTable(name))
 

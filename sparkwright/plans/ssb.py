@@ -40,11 +40,16 @@ def write_distributed(tables: dict[str, DataFrame], database: str, location: str
     for name, df in tables.items():
         full = f"{database}.{name}"
         names[name] = full
-        w = df.write.mode("overwrite").format("parquet").option("path", f"{location}/{name}")
+        # Shuffling on the bucket column first gives one file per bucket.
         if name == "lineorder":
-            w = w.bucketBy(buckets, "lo_partkey").sortBy("lo_orderdate")
+            w = (df.repartition(buckets, "lo_partkey").write.bucketBy(buckets, "lo_partkey")
+                 .sortBy("lo_orderdate"))
         elif name == "part":
-            w = w.bucketBy(buckets, "p_partkey").sortBy("p_partkey")
+            w = df.repartition(buckets, "p_partkey").write.bucketBy(buckets, "p_partkey") \
+                .sortBy("p_partkey")
+        else:
+            w = df.write
+        w = w.mode("overwrite").format("parquet").option("path", f"{location}/{name}")
         w.saveAsTable(full)
     return names
 
