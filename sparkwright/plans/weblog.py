@@ -34,12 +34,17 @@ def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     """
     whole = "(?s)" + ACCESS_LOG_PATTERN + ".*"
     joined = F.regexp_replace(F.col(col), whole, _SEP.join(f"${i}" for i in range(1, 10)))
+    # The match runs inside a one-element explode: filters on the parsed
+    # fields cannot be pushed below a generator, so the optimizer does not
+    # copy the pattern into them and each line is matched once.
+    matched = lines.select(F.explode(F.array(F.struct(
+        F.col(col).alias("value"), joined.alias("_joined")))).alias("_m")) \
+        .select("_m.value", "_m._joined")
+    ok = F.coalesce(F.col("_joined") != F.col("value"), F.lit(False))
     # A matching line changes under the replacement; its fields are split
     # once into an array (null for other lines) that the columns below index.
-    raw = F.col(col)
-    ok = F.coalesce(joined != raw, F.lit(False))
-    parsed = lines.select(raw.alias("value"), ok.alias("is_valid"),
-                          F.when(ok, F.split(joined, _SEP, -1)).alias("_parts"))
+    parsed = matched.select("value", ok.alias("is_valid"),
+                            F.when(ok, F.split("_joined", _SEP, -1)).alias("_parts"))
     g = {n: F.element_at("_parts", i + 1) for i, n in enumerate(ACCESS_LOG_FIELDS)}
     size = g["size"]
     content_size = (F.when(size == "-", F.lit(0).cast("bigint"))
