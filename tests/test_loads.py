@@ -131,3 +131,25 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark):
     assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, "a"), (2, "B"), (3, "c")]
     manifest = table._manifest(table.current_version())
     assert manifest == {"m=01": 1, "m=02": 2}
+
+
+def test_stream_restart_resumes_without_loss_or_repeats(spark, sf001):
+    from sparkwright import schemas
+    from sparkwright.sources.tables import read_table
+    from sparkwright.streaming.incremental import incremental_play_load, matched_plays
+    out = fresh_location(spark, "stream-restart")
+    log = read_table(spark, sf001, "listen_events", schemas.LISTEN_EVENTS)
+    catalog = read_table(spark, sf001, "song_catalog", schemas.SONG_CATALOG)
+    parts = log.withColumn("_p", F.pmod(F.xxhash64("sessionId", "itemInSession", "ts"), F.lit(4)))
+    for p in range(2):
+        parts.filter(F.col("_p") == p).drop("_p").write.parquet(f"{out}/inbox/batch{p}")
+    args = dict(spark=spark, catalog=catalog, sink=f"{out}/sink", checkpoint=f"{out}/cp",
+                max_files_per_trigger=1)
+    incremental_play_load(source=f"{out}/inbox/*", **args)
+    for p in range(2, 4):
+        parts.filter(F.col("_p") == p).drop("_p").write.parquet(f"{out}/inbox/batch{p}")
+    incremental_play_load(source=f"{out}/inbox/*", **args)
+    incremental_play_load(source=f"{out}/inbox/*", **args)
+    got = spark.read.parquet(f"{out}/sink")
+    want = matched_plays(log, catalog)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
