@@ -11,7 +11,12 @@ def _parsed(spark, root):
 
 
 def access_log_table(spark, root):
-    return _parsed(spark, root)
+    """Parse the lines; the lines that do not parse are written aside for
+    inspection, with their count, and the parsed table is returned."""
+    from sparkwright.session import fresh_location
+    parsed = _parsed(spark, root)
+    X.keep_invalid_lines(parsed, fresh_location(spark, "access_log_invalid"))
+    return parsed
 
 
 _PARSED_CTE = r"""

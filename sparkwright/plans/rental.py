@@ -107,6 +107,29 @@ STAR_SCHEMAS = {
         T.StructField("year", T.IntegerType()), T.StructField("quarter", T.IntegerType()),
         T.StructField("month", T.IntegerType()), T.StructField("day", T.IntegerType()),
         T.StructField("week", T.IntegerType()), T.StructField("is_weekend", T.BooleanType())]),
+    "dim_customer": T.StructType([
+        T.StructField("customer_key", T.LongType(), False), T.StructField("customer_id", T.LongType()),
+        T.StructField("first_name", T.StringType()), T.StructField("last_name", T.StringType()),
+        T.StructField("email", T.StringType()), T.StructField("address", T.StringType()),
+        T.StructField("address2", T.StringType()), T.StructField("district", T.StringType()),
+        T.StructField("city", T.StringType()), T.StructField("country", T.StringType()),
+        T.StructField("postal_code", T.StringType()), T.StructField("phone", T.StringType()),
+        T.StructField("active", T.IntegerType()), T.StructField("create_date", T.DateType()),
+        T.StructField("start_date", T.DateType()), T.StructField("end_date", T.DateType())]),
+    "dim_movie": T.StructType([
+        T.StructField("movie_key", T.LongType(), False), T.StructField("film_id", T.LongType()),
+        T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
+        T.StructField("release_year", T.IntegerType()), T.StructField("language", T.StringType()),
+        T.StructField("original_language", T.StringType()),
+        T.StructField("rental_duration", T.ShortType()), T.StructField("length", T.ShortType()),
+        T.StructField("rating", T.StringType()), T.StructField("special_features", T.StringType())]),
+    "dim_store": T.StructType([
+        T.StructField("store_key", T.LongType(), False), T.StructField("store_id", T.LongType()),
+        T.StructField("address", T.StringType()), T.StructField("district", T.StringType()),
+        T.StructField("city", T.StringType()), T.StructField("country", T.StringType()),
+        T.StructField("manager_first_name", T.StringType()),
+        T.StructField("manager_last_name", T.StringType()),
+        T.StructField("start_date", T.DateType()), T.StructField("end_date", T.DateType())]),
     "fact_sales": T.StructType([
         T.StructField("sales_key", T.LongType(), False),
         T.StructField("date_key", T.IntegerType()), T.StructField("customer_key", T.LongType()),
@@ -131,10 +154,8 @@ def build_rental_star(payment: DataFrame, rental: DataFrame, inventory: DataFram
     }
     locs = {}
     for name, df in dims.items():
-        if name in STAR_SCHEMAS:
-            df = align_to(df, STAR_SCHEMAS[name])
         locs[name] = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(locs[name])
+        align_to(df, STAR_SCHEMAS[name]).write.mode("overwrite").parquet(locs[name])
     locs["fact_sales"] = f"{base}/fact_sales"
     align_to(sales_fact(payment, rental, inventory), STAR_SCHEMAS["fact_sales"]) \
         .write.mode("overwrite").parquet(locs["fact_sales"])

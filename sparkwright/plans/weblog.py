@@ -71,6 +71,13 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("is_valid")).select("value")
 
 
+def keep_invalid_lines(parsed: DataFrame, location: str) -> int:
+    """Write the lines that did not parse to ``location`` and return
+    how many there were (counted from the written files)."""
+    invalid_lines(parsed).write.mode("overwrite").parquet(location)
+    return parsed.sparkSession.read.parquet(location).count()
+
+
 def invalid_line_counts(parsed: DataFrame) -> DataFrame:
     """Each line that did not parse, with its number of occurrences."""
     return (parsed.filter(~F.col("is_valid")).groupBy("value")
