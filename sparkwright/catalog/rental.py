@@ -569,3 +569,31 @@ WITH r AS (
 SELECT "check", 'film' AS "table", "column", CAST(observed AS BIGINT) AS observed,
   CAST(0 AS BIGINT) AS expected, observed = 0 AS passed FROM r
 """
+
+
+def overdue_rentals(spark, root):
+    t = _all(spark, root)
+    return R.overdue_rentals(t["rental"], t["inventory"], t["film"])
+
+
+OVERDUE_RENTALS_SQL = """
+WITH r AS (
+  SELECT r.rental_id, r.customer_id, f.film_id, r.rental_date, r.return_date, f.rental_duration,
+    CAST(date_sub('day', r.rental_date, r.return_date) - f.rental_duration AS BIGINT) AS overdue_days
+  FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
+  JOIN film f ON f.film_id = i.film_id
+  WHERE r.return_date IS NOT NULL)
+SELECT * FROM r WHERE overdue_days > 0
+"""
+
+
+def store_monthly_revenue(spark, root):
+    t = _all(spark, root)
+    return R.store_monthly_revenue(t["payment"], t["rental"], t["inventory"])
+
+
+STORE_MONTHLY_REVENUE_SQL = "WITH " + _ITEMS_CTE + """
+SELECT store_id, CAST(date_trunc('month', payment_date) AS DATE) AS month,
+  CAST(SUM(amount) AS DECIMAL(18,2)) AS revenue, COUNT(*) AS payments
+FROM items GROUP BY 1, 2
+"""

@@ -551,3 +551,24 @@ def film_domain_checks(film) -> DataFrame:
         ("non_negative", "replacement_cost", F.col("replacement_cost") < 0),
         ("max_length", "title", F.length("title") > 255),
     ])
+
+
+def overdue_rentals(rental, inventory, film) -> DataFrame:
+    """Returned rentals kept longer than the film allows, with the whole days
+    over the allowance."""
+    rows = (rental.filter(F.col("return_date").isNotNull())
+            .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+            .join(film.select("film_id", "rental_duration"), "film_id"))
+    late = overdue_days("rental_date", "return_date", "rental_duration")
+    return (rows.withColumn("overdue_days", late.cast("bigint"))
+            .filter(F.col("overdue_days") > 0)
+            .select("rental_id", "customer_id", "film_id", "rental_date", "return_date",
+                    "rental_duration", "overdue_days"))
+
+
+def store_monthly_revenue(payment, rental, inventory) -> DataFrame:
+    """Payment revenue per store of the rented copy and calendar month."""
+    items = payment_items(payment, rental, inventory)
+    return (items.groupBy("store_id", F.trunc(F.to_date("payment_date"), "MM").alias("month"))
+            .agg(_money(F.sum("amount")).alias("revenue"),
+                 F.count(F.lit(1)).alias("payments")))
