@@ -99,3 +99,15 @@ def test_cascade_keys_blocks_referenced_deletes(spark):
     assert sorted(r.id for r in out["parent"].collect()) == [1, 20]
     assert sorted(r.pid for r in out["child"].collect()) == [1, 20]
     assert [r.id for r in out["blocked"].collect()] == [20]
+
+
+def test_drop_leading_lines_per_file(spark):
+    import os
+    out = fresh_location(spark, "leading-lines")
+    os.makedirs(out)
+    for i in range(3):
+        with open(f"{out}/f{i}.txt", "w") as fh:
+            fh.write("".join(f"{i}:{k}\n" for k in range(5)))
+    kept = files.drop_leading_lines(spark.read.text(out), 2)
+    assert sorted(r.value for r in kept.collect()) == sorted(
+        f"{i}:{k}" for i in range(3) for k in range(2, 5))
