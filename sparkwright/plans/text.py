@@ -63,13 +63,13 @@ def tag_tokens(posts: DataFrame, col: str = "title",
     exploded = posts.select(*key, F.posexplode(tokens).alias("_i", "_t"))
     tagged = (exploded.join(lexicon.select(F.col("word").alias("_t"), F.col("tag").alias("_tag")),
                             "_t", "left")
-              .select(*key, F.struct("_i", _annotation(F.coalesce("_tag", F.lit(unknown_tag)),
-                                                       F.col("_t")).alias("_a")).alias("_e")))
+              .select(*key, F.struct("_i", F.coalesce("_tag", F.lit(unknown_tag)).alias("_tag"),
+                                     "_t").alias("_e")))
     per_post = tagged.groupBy(*key).agg(F.array_sort(F.collect_list("_e")).alias("_es"))
+    annotations = F.transform("_es", lambda e: _annotation(e["_tag"], e["_t"]))
+    empty = F.array().cast("array<struct<result:string,metadata:map<string,string>>>")
     return (posts.join(per_post, key, "left")
-            .withColumn("pos", F.coalesce(F.transform("_es", lambda e: e["_a"]),
-                                          F.array().cast("array<struct<result:string,metadata:map<string,string>>>")))
-            .drop("_es"))
+            .withColumn("pos", F.coalesce(annotations, empty)).drop("_es"))
 
 
 def noun_frequency(annotated: DataFrame, pos_col: str = "pos") -> DataFrame:
