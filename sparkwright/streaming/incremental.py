@@ -32,11 +32,16 @@ def matched_plays(stream: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def incremental_play_load(spark: SparkSession, source: str, catalog: DataFrame, sink: str,
                           checkpoint: str, file_pattern: str | None = None,
-                          max_files_per_trigger: int | None = None,
+                          max_files_per_trigger: int | None = 1000,
                           fmt: str = "parquet") -> str:
     """Process every log file in folder ``source`` (optionally only names
     matching ``file_pattern``) not yet recorded in ``checkpoint`` and append
-    the matched plays to ``sink``; returns ``sink``."""
+    the matched plays to ``sink``; returns ``sink``.
+
+    A large backlog is taken ``max_files_per_trigger`` files per micro-batch,
+    each committed to the checkpoint as it finishes, so a failure redoes at
+    most one batch.
+    """
     reader = spark.readStream.schema(schemas.LISTEN_EVENTS).format(fmt)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
