@@ -134,7 +134,9 @@ def ordered_ids(df: DataFrame, order: Sequence[str], name: str, start: int = 1,
     broadcast. Rows tied on the whole order share a partition and take
     consecutive ids.
     """
+    from sparkwright.session import ensure_checkpoint_dir
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_oid_pid", F.spark_partition_id())

@@ -56,6 +56,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make reliable ``checkpoint()`` use the shared folder when the context
+    has no checkpoint folder of its own yet."""
+    try:
+        if spark.sparkContext.getCheckpointDir():
+            return
+    except Exception:
+        return
+    spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/sparkwright/{name}-{uuid.uuid4().hex[:12]}"
