@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -135,3 +135,8 @@ def regex_groups(col: Column | str, pattern: str, names: Sequence[str]) -> dict[
 def letter_digit_tokens(col: Column | str) -> Column:
     """Maximal runs of Unicode letters or digits, lower-cased, as an array."""
     return F.transform(F.regexp_extract_all(_c(col), F.lit(r"[\p{L}\p{N}]+"), 0), lambda t: F.lower(t))
+
+
+def map_to_columns(df: DataFrame, col: str, keys: Sequence[str], prefix: str = "") -> DataFrame:
+    """One column per listed map key (null where the key is absent)."""
+    return df.withColumns({f"{prefix}{k}": F.try_element_at(F.col(col), F.lit(k)) for k in keys})

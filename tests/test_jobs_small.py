@@ -138,3 +138,11 @@ def test_group_concat_skips_nulls(spark):
     df = spark.createDataFrame([(1, "b"), (1, "a"), (1, None), (2, None)], "k int, v string")
     got = {r.k: r.v for r in relational.group_concat(df, ["k"], "v").collect()}
     assert got == {1: "a, b", 2: None}
+
+
+def test_map_to_columns(spark):
+    from sparkwright.functions.scalars import map_to_columns
+    df = spark.createDataFrame([({"word": "Cats", "sentence": "0"},), ({},)],
+                               "m map<string,string>")
+    got = [(r.word, r.sentence) for r in map_to_columns(df, "m", ["word", "sentence"]).collect()]
+    assert got == [("Cats", "0"), (None, None)]
