@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.functions.scalars import map_to_columns
+
 # Whitespace characters that separate title words: space, tab, line feed,
 # vertical tab, form feed and carriage return.
 TITLE_SPLIT = r"[ \t\n\x0B\f\r]+"
@@ -74,9 +76,10 @@ def tag_tokens(posts: DataFrame, col: str = "title",
 
 def noun_frequency(annotated: DataFrame, pos_col: str = "pos") -> DataFrame:
     """Counts of each proper and each common noun among the annotations."""
-    a = annotated.select(F.explode(pos_col).alias("_a"))
-    kind = (F.when(F.col("_a.result").isin(*PROPER_NOUNS), F.lit("proper"))
-            .when(F.col("_a.result").isin(*COMMON_NOUNS), F.lit("common")))
-    return (a.select(kind.alias("noun_type"), F.col("_a.metadata")["word"].alias("word"))
+    a = annotated.select(F.explode(pos_col).alias("_a")).select("_a.result", "_a.metadata")
+    a = map_to_columns(a, "metadata", ["word"])
+    kind = (F.when(F.col("result").isin(*PROPER_NOUNS), F.lit("proper"))
+            .when(F.col("result").isin(*COMMON_NOUNS), F.lit("common")))
+    return (a.select(kind.alias("noun_type"), "word")
             .filter(F.col("noun_type").isNotNull())
             .groupBy("noun_type", "word").agg(F.count(F.lit(1)).alias("count")))
