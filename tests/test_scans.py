@@ -79,3 +79,23 @@ def test_ordered_ids_follow_the_order(spark):
     by_id = [r.name for r in sorted(got, key=lambda r: r.id)]
     assert by_id == sorted(set(names))
     assert sorted(r.id for r in got) == list(range(1, len(set(names)) + 1))
+
+
+def test_running_total_property_against_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    rows = st.lists(st.tuples(st.sampled_from(["u", "v", ""]), st.integers(0, 40),
+                              st.booleans()), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows)
+    def check(data):
+        df = spark.createDataFrame([(k, t, f, i) for i, (k, t, f) in enumerate(data)],
+                                   "k string, ts long, flag boolean, i long")
+        got = running_total(df, ["k"], ["ts"], F.col("flag").cast("long"),
+                            F.floor(F.col("ts") / 7), "run", ascending=False)
+        want = {i: sum(1 for k2, t2, f2 in data if k2 == k and t2 >= t and f2)
+                for i, (k, t, f) in enumerate(data)}
+        assert {r.i: r.run for r in got.collect()} == want
+    check()
