@@ -153,3 +153,19 @@ def test_stream_restart_resumes_without_loss_or_repeats(spark, sf001):
     got = spark.read.parquet(f"{out}/sink")
     want = matched_plays(log, catalog)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_backfill_order_and_reloads_do_not_change_the_table(spark):
+    trips = spark.createDataFrame([_trip(1, 1), _trip(2, 2), _trip(3, 2), _trip(4, 3)], TRIPS)
+    load = lambda ms: K.trips_in_months(trips, ms)
+    months = [(2026, 1), (2026, 2), (2026, 3)]
+    a = fresh_location(spark, "backfill-all")
+    K.backfill_months(spark, load, months, f"{a}/t", f"{a}/l")
+    b = fresh_location(spark, "backfill-one-by-one")
+    for ym in reversed(months):
+        K.backfill_months(spark, load, [ym], f"{b}/t", f"{b}/l2-{ym[1]}")
+    # Reloading February (a fresh ledger, as a forced rerun) replaces only it.
+    K.backfill_months(spark, load, [(2026, 2)], f"{b}/t", f"{b}/l-again")
+    cols = ["trip_id", "year", "month"]
+    rows = lambda p: sorted(tuple(r) for r in spark.read.parquet(p).select(cols).collect())
+    assert rows(f"{a}/t") == rows(f"{b}/t") == [(1, 2026, 1), (2, 2026, 2), (3, 2026, 2), (4, 2026, 3)]
