@@ -1,6 +1,7 @@
 """Jobs on small built rows with known answers and odd cases."""
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,19 @@ def test_map_to_columns(spark):
                                "m map<string,string>")
     got = [(r.word, r.sentence) for r in map_to_columns(df, "m", ["word", "sentence"]).collect()]
     assert got == [("Cats", "0"), (None, None)]
+
+
+def test_rewards_thresholds_are_strict_and_month_is_three_back(spark):
+    pay = "customer_id long, amount decimal(5,2), payment_date timestamp"
+    april = dt.datetime(2026, 4, 10)
+    rows = ([(1, 2.50, april)] * 4                      # exactly 10.00: not above
+            + [(2, 2.51, april)] * 4                    # 10.04 over 4 purchases: qualifies
+            + [(3, 5.00, april)] * 3                    # exactly 3 purchases: not above
+            + [(4, 9.00, dt.datetime(2026, 3, 31, 23, 59))] * 5)  # outside April
+    payment = spark.createDataFrame([(c, decimal.Decimal(str(a)), t)
+                                     for c, a, t in rows], pay)
+    renter = spark.createDataFrame([(c, 1, "A", "B", None) for c in (1, 2, 3, 4)],
+                                   "customer_id long, store_id long, first_name string, "
+                                   "last_name string, email string")
+    got = rental.rewards_report(payment, renter, 3, 10.00, dt.date(2026, 7, 1)).collect()
+    assert [(r.customer_id, r.purchases, float(r.amount)) for r in got] == [(2, 4, 10.04)]
