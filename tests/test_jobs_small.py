@@ -163,3 +163,25 @@ def test_rewards_thresholds_are_strict_and_month_is_three_back(spark):
                                    "last_name string, email string")
     got = rental.rewards_report(payment, renter, 3, 10.00, dt.date(2026, 7, 1)).collect()
     assert [(r.customer_id, r.purchases, float(r.amount)) for r in got] == [(2, 4, 10.04)]
+
+
+def test_customer_balance_parts(spark):
+    as_of = dt.datetime(2026, 7, 1)
+    renter = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    film = spark.createDataFrame([(10, decimal.Decimal("2.99"), 3)],
+                                 "film_id long, rental_rate decimal(4,2), rental_duration short")
+    inventory = spark.createDataFrame([(100, 10)], "inventory_id long, film_id long")
+    rental_rows = [
+        (1, dt.datetime(2026, 6, 1, 12), dt.datetime(2026, 6, 6, 11), 100),  # 4 whole days: 1 late
+        (1, dt.datetime(2026, 6, 10), None, 100),                          # unreturned: no late fee
+        (1, dt.datetime(2026, 7, 2), dt.datetime(2026, 7, 9), 100),        # after the date: ignored
+    ]
+    rentals = spark.createDataFrame([(c, r, t, i) for c, r, t, i in rental_rows],
+                                    "customer_id long, rental_date timestamp, return_date timestamp, "
+                                    "inventory_id long")
+    payment = spark.createDataFrame([(1, decimal.Decimal("1.00"), dt.datetime(2026, 6, 2))],
+                                    "customer_id long, amount decimal(5,2), payment_date timestamp")
+    got = {r.customer_id: (float(r.rental_fees), float(r.overdue_fees), float(r.payments),
+                           float(r.balance))
+           for r in rental.customer_balance(renter, rentals, inventory, film, payment, as_of).collect()}
+    assert got == {1: (5.98, 1.0, 1.0, 5.98), 2: (0.0, 0.0, 0.0, 0.0)}
