@@ -96,7 +96,7 @@ def gram_scores(grams: DataFrame) -> DataFrame:
     """``gram, log_p`` for rows ``gram, n`` that may repeat a gram."""
     total = grams.groupBy("gram").agg(F.sum("n").alias("n"))
     where = fresh_location(grams.sparkSession, "ngrams")
-    total.write.parquet(where)
+    total.write.option("compression", "zstd").parquet(where)
     total = grams.sparkSession.read.parquet(where)
     cut = 8 * (ppm.ORDER - ppm.LOW_ORDER + 1)
     short = F.shiftleft(F.shiftright("gram", cut), 8).bitwiseOR(F.col("gram").bitwiseAND(F.lit(255)))
@@ -130,13 +130,14 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id",
     where = fresh_location(spark, "numbered-texts")
     (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                  F.coalesce(learn, F.lit(False)).alias("learnt"))
-     .mapInArrow(_numbered, STORED).write.partitionBy("kind").parquet(where))
+     .mapInArrow(_numbered, STORED).write.option("compression", "zstd")
+     .partitionBy("kind").parquet(where))
     stored = spark.read.schema(STORED).parquet(where)
     listed = stored.where("kind = 'word'").select("block", "number", "word", "n",
                                                   F.xxhash64("word").alias("key"))
     where = fresh_location(spark, "lexicon")
     (listed.groupBy("key").agg(F.any_value("word").alias("word"), F.sum("n").alias("c"))
-     .write.parquet(where))
+     .write.option("compression", "zstd").parquet(where))
     lexicon = spark.read.parquet(where)
     size = lexicon.agg(F.count("*"), F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     shards = max(1, round(size[0] / SHARD_WORDS))
@@ -144,7 +145,7 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id",
 
     where = fresh_location(spark, "shard-ngrams")
     (sharded.groupBy("shard").applyInArrow(_count_grams, "shard long, gram long, n long")
-     .write.parquet(where))
+     .write.option("compression", "zstd").parquet(where))
     grams = spark.read.parquet(where)
     scored = grams.select("shard", "gram").join(gram_scores(grams.select("gram", "n")), "gram")
     words = (sharded.groupBy("shard").cogroup(scored.groupBy("shard"))
