@@ -213,8 +213,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
     """
     heads = (near_duplicates(docs, doc_id, text)
              .where("node = class_node and doc_id <=> class_id")
-             .select(F.col("doc_id").alias("_head_id"), F.col("node").alias("_head")).distinct())
-    keyed = docs.withColumn("_node", text_node(text))
-    kept = keyed.join(heads, (keyed["_node"] == heads["_head"])
-                      & keyed[doc_id].eqNullSafe(heads["_head_id"]), "left_semi")
-    return kept.dropDuplicates(["_node"]).drop("_node")
+             .select(F.col("doc_id").alias("head_id"), F.col("node").alias("head")).distinct())
+    whole = docs.select(F.struct("*").alias("row"), text_node(text).alias("node"),
+                        F.col(doc_id).cast("long").alias("id"))
+    kept = whole.join(heads, (whole["node"] == heads["head"])
+                      & whole["id"].eqNullSafe(heads["head_id"]), "left_semi")
+    return kept.dropDuplicates(["node"]).select("row.*")
