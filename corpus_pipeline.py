@@ -4,22 +4,35 @@ go, the rest is packed. Every stage reads what the one before it wrote."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkwright.llm import near_dup, quality_rules, queries, toxicity
 from sparkwright.session import fresh_location
 from sparkwright.sources.tables import table_path
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as one, so that no name can clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("text", F.struct(*others).alias("others"))
+
+
+def _put_back(judged: DataFrame, columns: list[str]) -> DataFrame:
+    return judged.select(*[F.col("text" if c == "text" else f"others.`{c}`").alias(c)
+                           for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the learnt quality rules keep."""
     rules = quality_rules.fit(docs, spark.read.parquet(table_path(root, "labels")))
-    return quality_rules.judge(docs, rules).where("kept").select(docs.columns)
+    return _put_back(quality_rules.judge(_set_aside(docs), rules).where("kept"), docs.columns)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that aren't toxic."""
     model = toxicity.fit(docs, spark.read.parquet(table_path(root, "labels")))
-    return toxicity.add_severity(docs, model).where("not toxic").select(docs.columns)
+    civil = toxicity.add_severity(_set_aside(docs), model).where("not toxic")
+    return _put_back(civil, docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
