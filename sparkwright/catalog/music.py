@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from sparkwright import schemas
 from sparkwright.plans import activity, music
 from sparkwright.session import fresh_location
-from sparkwright.sources.tables import read_table
+from sparkwright.sources.tables import read_table, table_path
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -483,11 +483,16 @@ FROM r
 
 
 def listen_incremental_load(spark, root):
-    """Stream the log into the matched-play sink and return the sink content."""
+    """Stream the log into the matched-play sink and return the sink content.
+
+    The table may be one file or a folder of parts; as a pattern, its path
+    gives the stream the files of either.
+    """
     from sparkwright.streaming.incremental import incremental_play_load
     out = fresh_location(spark, "listen_incremental_load")
-    sink = incremental_play_load(spark, root, _catalog(spark, root), f"{out}/sink",
-                                 f"{out}/checkpoint", file_pattern="listen_events.parquet")
+    source = table_path(root, "listen_events")
+    sink = incremental_play_load(spark, f"{source[:-1]}[{source[-1]}]", _catalog(spark, root),
+                                 f"{out}/sink", f"{out}/checkpoint")
     return spark.read.parquet(sink)
 
 

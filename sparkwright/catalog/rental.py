@@ -39,20 +39,18 @@ def _star(spark, root):
     t = _all(spark, root)
     s = R.star_frames(t["payment"], t["rental"], t["inventory"], t["film"], t["renter"],
                       t["store_staff"], REPORT_DATE)
-    return R.revenue_star(s["fact"], s["dim_date"], s["dim_movie"], s["dim_customer"],
-                          s["dim_store"])
+    return R.revenue_star(s["fact"], s["dim_movie"], s["dim_customer"], s["dim_store"])
 
 
 # Star build and dimensions ---------------------------------------------------
 
 def rental_star_build(spark, root):
-    """Write the rental star and return its fact as written; fails if a
-    fact key is missing from its dimension."""
+    """Write the rental star, with a report of fact keys that are missing from
+    their dimension beside it, and return its fact as written."""
     t = _all(spark, root)
-    locs, report = R.build_rental_star(t["payment"], t["rental"], t["inventory"], t["film"],
+    locs, _ = R.build_rental_star(t["payment"], t["rental"], t["inventory"], t["film"],
                                        t["renter"], t["store_staff"],
                                        fresh_location(spark, "rental_star_build"), REPORT_DATE)
-    report.collect()
     return spark.read.parquet(locs["fact_sales"])
 
 

@@ -272,7 +272,7 @@ def build_lake_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     overwrites every table. Returns the table locations."""
     out = {t: f"{output.rstrip('/')}/{t}" for t in STAR_TABLES}
     songs = song_dimension(catalog, with_artist_name=True)
-    write_partitioned(songs, out["songs"], ["year", "artist_id"], files_per_value=1)
+    write_partitioned(songs, out["songs"], ["year", "artist_id"])
     artist_dimension(catalog).write.mode("overwrite").parquet(out["artists"])
     played = plays(log).persist()
     try:

@@ -142,8 +142,8 @@ def build_rental_star(payment: DataFrame, rental: DataFrame, inventory: DataFram
                       film: DataFrame, renter: DataFrame, store_staff: DataFrame,
                       output: str, load_date: dt.date) -> tuple[dict[str, str], DataFrame]:
     """Write the four dimensions, then the fact, each replacing its previous
-    version. Returns the table locations and a report of fact keys missing
-    from their dimension."""
+    version, and beside them ``missing_keys``, a report of fact keys that are
+    missing from their dimension. Returns the table locations and the report."""
     from sparkwright.operators.loads import align_to
     base = output.rstrip("/")
     dims = {
@@ -171,19 +171,36 @@ def build_rental_star(payment: DataFrame, rental: DataFrame, inventory: DataFram
         quality.check_references(fact, "fact_sales", "store_key", written["dim_store"],
                                  "store_key"),
     ])
-    return locs, report
-
-
-def revenue_star(fact: DataFrame, dim_date: DataFrame, dim_movie: DataFrame,
-                 dim_customer: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """The fact inner-joined to its dimensions with the cube's attributes."""
-    return (fact.select("date_key", "movie_key", "customer_key", "store_key", "sales_amount")
-            .join(dim_date.select("date_key", "day", "month"), "date_key")
-            .join(dim_movie.select("movie_key", "rating"), "movie_key")
-            .join(dim_customer.select("customer_key", "city", "district", "country"),
-                  "customer_key")
-            .join(dim_store.select("store_key", F.col("country").alias("store_country")),
-                  "store_key"))
+    locs["missing_keys"] = f"{base}/missing_keys"
+    report.coalesce(1).write.mode("overwrite").parquet(locs["missing_keys"])
+    return locs, spark.read.parquet(locs["missing_keys"])
+
+
+def _day_and_month(fact: DataFrame) -> DataFrame:
+    """The fact with the day and month that its ``date_key`` (yyyyMMdd) spells,
+    so that reports need no join to the few dates."""
+    return fact.where("date_key is not null").withColumns({
+        "day": F.col("date_key") % 100, "month": F.floor(F.col("date_key") / 100 % 100).cast("int")})
+
+
+def revenue_star(fact: DataFrame, dim_movie: DataFrame, dim_customer: DataFrame,
+                 dim_store: DataFrame) -> DataFrame:
+    """Sales summed over the cube's attributes: day, month, rating, the
+    customer's city, district and country, and the store's country.
+
+    Sales are summed per store before stores are joined: there are few of
+    them, and a join on their key would send the whole fact to a few tasks.
+    """
+    attributes = ["day", "month", "rating", "city", "district", "country"]
+    per_store = (_day_and_month(fact)
+                 .select("day", "month", "movie_key", "customer_key", "store_key", "sales_amount")
+                 .join(dim_movie.select("movie_key", "rating"), "movie_key")
+                 .join(dim_customer.select("customer_key", "city", "district", "country"),
+                       "customer_key")
+                 .groupBy(*attributes, "store_key")
+                 .agg(F.sum("sales_amount").alias("sales_amount")))
+    return per_store.join(dim_store.select("store_key", F.col("country").alias("store_country")),
+                          "store_key")
 
 
 def star_frames(payment, rental, inventory, film, renter, store_staff,
@@ -311,9 +328,9 @@ def film_city_month_revenue(payment, rental, inventory, film, renter) -> DataFra
             .agg(_money(F.sum("amount")).alias("revenue")))
 
 
-def film_city_month_revenue_star(fact, dim_date, dim_movie, dim_customer) -> DataFrame:
-    """The same revenue through the star: three joins instead of five."""
-    rows = (fact.join(dim_date.select("date_key", "month"), "date_key")
+def film_city_month_revenue_star(fact, dim_movie, dim_customer) -> DataFrame:
+    """The same revenue through the star: two joins instead of five."""
+    rows = (_day_and_month(fact)
             .join(dim_movie.select("movie_key", "title"), "movie_key")
             .join(dim_customer.select("customer_key", "city"), "customer_key"))
     return rows.groupBy("title", "city", "month").agg(_money(F.sum("sales_amount")).alias("revenue"))

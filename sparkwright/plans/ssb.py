@@ -11,6 +11,8 @@ Spark form of copying a table to every node.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,7 +73,8 @@ def discount_revenue(t: dict[str, DataFrame], year: int = 1997, discounts=(1, 3)
                      max_quantity: int = 24) -> DataFrame:
     """Revenue gained from discounts in one year for small-quantity lines."""
     lo = t["lineorder"].filter(F.col("lo_discount").between(*discounts)
-                               & (F.col("lo_quantity") < max_quantity))
+                               & (F.col("lo_quantity") < max_quantity)
+                               & F.col("lo_orderdate").between(year * 10000, year * 10000 + 9999))
     d = t["dwdate"].filter(F.col("d_year") == year).select("d_datekey")
     j = lo.join(d, F.col("lo_orderdate") == F.col("d_datekey"))
     return j.agg(F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).cast("bigint")
@@ -96,7 +99,10 @@ def city_revenue(t: dict[str, DataFrame], cities=("NATION_1", "NATION_5"),
     c = t["customer"].filter(F.col("c_city").isin(*cities)).select("c_custkey", "c_city")
     s = t["supplier"].filter(F.col("s_city").isin(*cities)).select("s_suppkey", "s_city")
     d = t["dwdate"].filter(F.col("d_yearmonth") == yearmonth).select("d_datekey", "d_year")
-    j = (t["lineorder"].select("lo_custkey", "lo_suppkey", "lo_orderdate", "lo_revenue")
+    month = int(dt.datetime.strptime(yearmonth, "%b%Y").strftime("%Y%m")) * 100
+    # The dates' own filter doesn't reach the fact; this one cuts it before any join.
+    j = (t["lineorder"].where(F.col("lo_orderdate").between(month, month + 99))
+         .select("lo_custkey", "lo_suppkey", "lo_orderdate", "lo_revenue")
          .join(d, F.col("lo_orderdate") == F.col("d_datekey"))
          .join(c, F.col("lo_custkey") == F.col("c_custkey"))
          .join(s, F.col("lo_suppkey") == F.col("s_suppkey")))

@@ -96,13 +96,14 @@ TRIP_PARTITION = "start_month"
 
 def trips_table(spark: SparkSession, path: str) -> VersionedTable:
     """The keyed trips table, partitioned by the month a trip starts in, so
-    reloading one month's export rewrites only that month."""
+    reloading one month's export rewrites only that month and those that hold
+    older rows of its trips."""
     return VersionedTable(spark, path, [TRIP_PARTITION])
 
 
 def merge_trips(table: VersionedTable, batch: DataFrame) -> int:
     """Merge a trip export into the trips table keyed by ``trip_id``; checks
-    the rewritten months have rows and a unique key before switching."""
+    the table has rows and a unique key in all its months before switching."""
     def checks(written: DataFrame) -> None:
         quality.assert_passed(quality.table_presence({"trips": written}))
         quality.assert_passed(quality.check_unique(written, "trips", ["trip_id"]))
@@ -126,6 +127,10 @@ def months_between(first: str, last: str) -> list[tuple[int, int]]:
     return out
 
 
+#: What a backfill has loaded; ``finished`` once no month of the run is missing.
+LEDGER = "run int, asked string, year int, month int, finished boolean"
+
+
 class EmptyMonth(RuntimeError):
     pass
 
@@ -135,28 +140,36 @@ def backfill_months(spark: SparkSession,
                     months: Sequence[tuple[int, int]], table: str, ledger: str) -> list[tuple[int, int]]:
     """Load months into ``table`` partitioned by year and month, replacing
     only the partitions being loaded. ``load(months)`` returns those months'
-    rows with ``year`` and ``month`` columns, in one read. Months recorded in
-    ``ledger`` are skipped, so a restart redoes only what failed; a month
-    without rows fails after the other months are loaded. Returns the months
-    loaded by this call."""
-    done = set()
+    rows with ``year`` and ``month`` columns, in one read.
+
+    A month without rows fails after the other months are loaded. ``ledger``
+    notes what a run has loaded, so that asking for the same months again
+    after a failure redoes only what is missing. Once a run has loaded all its
+    months, asking again loads all of them anew, corrections included. Returns
+    the months loaded by this call."""
+    asked = ",".join(f"{y}-{m:02d}" for y, m in months)
     try:
-        done = {(r.year, r.month) for r in spark.read.parquet(ledger).collect()}
+        notes = spark.read.schema(LEDGER).parquet(ledger).collect()
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
+        notes = []
+    run = max((r.run for r in notes), default=0)
+    last = [r for r in notes if r.run == run]
+    if not last or last[0].asked != asked or any(r.finished for r in last):
+        run, last = run + 1, []
+    done = {(r.year, r.month) for r in last}
     todo = [ym for ym in months if ym not in done]
-    if not todo:
-        return []
     replace_partitions(load(todo), table, ["year", "month"])
     # Row counts of the partitions just written come from file footers.
     written = spark.read.parquet(table).filter(_month_code().isin(*[y * 100 + m for y, m in todo]))
     counts = {(r.year, r.month): r.n for r in
               written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()}
     loaded = [ym for ym in todo if counts.get(ym, 0) > 0]
-    if loaded:
-        spark.createDataFrame(loaded, "year int, month int").write.mode("append").parquet(ledger)
     empty = [ym for ym in todo if ym not in loaded]
+    if loaded:
+        spark.createDataFrame([(run, asked, *ym, not empty) for ym in loaded], LEDGER) \
+            .coalesce(1).write.mode("append").parquet(ledger)
     if empty:
         raise EmptyMonth("no trips for " + ", ".join(f"{y}-{m:02d}" for y, m in empty))
     return loaded

@@ -8,11 +8,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_root(sf: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from sparkwright.session import build_session
@@ -26,7 +21,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
-    return data_root("sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")

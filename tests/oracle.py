@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -15,6 +16,11 @@ TABLES = [
 ]
 
 
+def data_root(name: str) -> str:
+    """A folder of test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

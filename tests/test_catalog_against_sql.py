@@ -7,8 +7,7 @@ import pkgutil
 import pytest
 
 import sparkwright.catalog as catalog_pkg
-from oracle import assert_same, duck
-from conftest import data_root
+from oracle import assert_same, data_root, duck
 
 
 def _pairs():

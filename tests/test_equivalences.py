@@ -32,8 +32,7 @@ def test_star_and_normalised_revenue_agree(spark, sf001):
     t = _rental_tables(spark, sf001)
     s = rental.star_frames(t["payment"], t["rental"], t["inventory"], t["film"], t["renter"],
                            t["store_staff"], LOAD_DATE)
-    star = rental.film_city_month_revenue_star(s["fact"], s["dim_date"], s["dim_movie"],
-                                               s["dim_customer"])
+    star = rental.film_city_month_revenue_star(s["fact"], s["dim_movie"], s["dim_customer"])
     normalised = rental.film_city_month_revenue(t["payment"], t["rental"], t["inventory"],
                                                 t["film"], t["renter"])
     assert _bag(star) == _bag(normalised)
@@ -43,8 +42,7 @@ def test_cube_equals_union_of_groupings(spark, sf001):
     t = _rental_tables(spark, sf001)
     s = rental.star_frames(t["payment"], t["rental"], t["inventory"], t["film"], t["renter"],
                            t["store_staff"], LOAD_DATE)
-    star = rental.revenue_star(s["fact"], s["dim_date"], s["dim_movie"], s["dim_customer"],
-                               s["dim_store"])
+    star = rental.revenue_star(s["fact"], s["dim_movie"], s["dim_customer"], s["dim_store"])
     assert _bag(rental.revenue_cube(star)) == _bag(rental.revenue_union_of_groupings(star))
     assert "Expand" in _plan(rental.revenue_cube(star))
 

@@ -169,3 +169,47 @@ def test_backfill_order_and_reloads_do_not_change_the_table(spark):
     cols = ["trip_id", "year", "month"]
     rows = lambda p: sorted(tuple(r) for r in spark.read.parquet(p).select(cols).collect())
     assert rows(f"{a}/t") == rows(f"{b}/t") == [(1, 2026, 1), (2, 2026, 2), (3, 2026, 2), (4, 2026, 3)]
+
+
+def test_merge_moves_a_trip_to_its_new_month(spark):
+    table = K.trips_table(spark, fresh_location(spark, "trip-moves"))
+    K.merge_trips(table, spark.createDataFrame([_trip(1, 1), _trip(2, 2), _trip(3, 3)], TRIPS))
+    K.merge_trips(table, spark.createDataFrame([_trip(1, 2)], TRIPS))
+    got = {r.trip_id: r.start_time.month for r in K.read_trips(table).collect()}
+    assert K.read_trips(table).count() == 3 and got == {1: 2, 2: 2, 3: 3}
+
+
+def test_backfill_reloads_a_corrected_month(spark):
+    out = fresh_location(spark, "backfill-corrected")
+    for ids in ([1, 2], [2, 5]):
+        trips = spark.createDataFrame([_trip(i, 1) for i in ids], TRIPS)
+        K.backfill_months(spark, lambda ms, t=trips: K.trips_in_months(t, ms), [(2026, 1)],
+                          f"{out}/t", f"{out}/l")
+        assert sorted(r.trip_id for r in spark.read.parquet(f"{out}/t").collect()) == ids
+
+
+def test_incremental_load_reads_a_file_and_a_folder_alike(spark, sf001):
+    from sparkwright.catalog import music
+    root = fresh_location(spark, "folder-tables")
+    for name in ("listen_events", "song_catalog"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(
+            f"{root}/{name}.parquet")
+    one, parts = (music.listen_incremental_load(spark, r) for r in (sf001, root))
+    assert one.count() > 0 and one.exceptAll(parts).count() == parts.exceptAll(one).count() == 0
+
+
+def test_large_partition_is_written_in_several_files(spark):
+    from sparkwright.operators.loads import write_partitioned
+    out = fresh_location(spark, "dominant-month")
+    rows = spark.range(200_000).selectExpr("id", "if(id % 50 = 0, 'b', 'a') as m",
+                                           "sha2(string(id), 256) as filler")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        write_partitioned(rows, out, ["m"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    written = spark.read.parquet(out)
+    files = {m: len(written.where(f"m = '{m}'").select("_metadata.file_name").distinct().collect())
+             for m in "ab"}
+    assert files["a"] > 3 and files["b"] <= 2 and written.select("id").distinct().count() == 200_000
