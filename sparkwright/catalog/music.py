@@ -539,3 +539,51 @@ SELECT userId, sessionId, COUNT(*) AS actions, COUNT(*) FILTER (WHERE page = 'Ne
   MIN(ts) AS first_ts, MAX(ts) AS last_ts, MAX(ts) - MIN(ts) AS duration_ms
 FROM listen_events GROUP BY userId, sessionId
 """
+
+
+# Order of events -----------------------------------------------------------------
+
+def late_events(spark, root):
+    return activity.late_events(_log(spark, root), read_table(spark, root, "listen_arrivals"))
+
+
+LATE_EVENTS_SQL = """
+WITH a AS (SELECT DISTINCT sessionId, itemInSession, userId, page, ts FROM listen_events),
+d AS (SELECT r.arrival_id, a.*, MAX(a.ts) OVER (PARTITION BY a.sessionId ORDER BY r.arrival_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM listen_arrivals r JOIN a USING (sessionId, itemInSession))
+SELECT arrival_id, sessionId, itemInSession, userId, page, ts, latest - ts AS late_by_ms
+FROM d WHERE latest > ts
+"""
+
+
+def user_level_history(spark, root):
+    return activity.user_level_history(_log(spark, root))
+
+
+USER_LEVEL_HISTORY_SQL = """
+WITH a AS (SELECT userId, ts, sessionId, itemInSession, MIN(level) AS level
+           FROM listen_events WHERE userId <> '' GROUP BY ALL),
+b AS (SELECT *, row_number() OVER w AS n, lag(level) OVER w AS last FROM a
+      WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId, itemInSession)),
+c AS (SELECT * FROM b WHERE n = 1 OR level IS DISTINCT FROM last)
+SELECT userId, CAST(row_number() OVER w AS INTEGER) AS period, level,
+  epoch_ms(ts) AS valid_from, epoch_ms(lead(ts) OVER w) AS valid_to
+FROM c WINDOW w AS (PARTITION BY userId ORDER BY n)
+"""
+
+
+def song_feedback(spark, root):
+    return activity.song_feedback(_log(spark, root))
+
+
+SONG_FEEDBACK_SQL = """
+WITH a AS (SELECT DISTINCT sessionId, itemInSession, page, artist, song FROM listen_events),
+r AS (SELECT * FROM a WHERE page IN ('Thumbs Up', 'Thumbs Down', 'Add to Playlist')),
+p AS (SELECT * FROM a WHERE page = 'NextSong')
+SELECT p.artist, p.song, COUNT(*) FILTER (r.page = 'Thumbs Up') AS thumbs_up,
+  COUNT(*) FILTER (r.page = 'Thumbs Down') AS thumbs_down,
+  COUNT(*) FILTER (r.page = 'Add to Playlist') AS playlist_adds
+FROM r ASOF JOIN p ON r.sessionId = p.sessionId AND r.itemInSession > p.itemInSession
+GROUP BY p.artist, p.song
+"""

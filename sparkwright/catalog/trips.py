@@ -159,3 +159,18 @@ SELECT station_id, day, CAST(SUM(d) AS BIGINT) AS departures, CAST(SUM(a) AS BIG
   CAST(SUM(a) - SUM(d) AS BIGINT) AS balance
 FROM r GROUP BY station_id, day
 """
+
+
+def bike_relocations(spark, root):
+    return K.bike_relocations(_trips(spark, root))
+
+
+BIKE_RELOCATIONS_SQL = """
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips),
+p AS (SELECT *, lag(trip_id) OVER w AS previous_trip_id, lag(to_station_id) OVER w AS moved_from,
+        lag(end_time) OVER w AS last_seen
+      FROM t WINDOW w AS (PARTITION BY bikeid ORDER BY start_time, trip_id))
+SELECT trip_id, bikeid, previous_trip_id, moved_from, from_station_id AS moved_to, last_seen,
+  start_time AS next_seen
+FROM p WHERE from_station_id <> moved_from
+"""

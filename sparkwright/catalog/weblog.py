@@ -95,3 +95,20 @@ def invalid_access_lines(spark, root):
 INVALID_ACCESS_LINES_SQL = "WITH " + _PARSED_CTE + """
 SELECT value, COUNT(*) AS lines FROM parsed WHERE NOT is_valid GROUP BY value
 """
+
+
+def host_visits(spark, root):
+    return X.host_visits(_parsed(spark, root))
+
+
+HOST_VISITS_SQL = "WITH " + _PARSED_CTE + """,
+r AS (SELECT host, local_time - to_seconds(offset_s) AS ts, response_code, content_size
+      FROM parsed WHERE is_valid AND local_time IS NOT NULL AND offset_s IS NOT NULL),
+s AS (SELECT *, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS last FROM r),
+v AS (SELECT *, SUM(CASE WHEN last IS NULL OR ts - last > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY host ORDER BY ts) AS visit FROM s)
+SELECT host, CAST(visit AS BIGINT) AS visit, MIN(ts) AS started_at, MAX(ts) AS ended_at,
+  COUNT(*) AS requests, COUNT(*) FILTER (response_code >= 400) AS errors,
+  CAST(COALESCE(SUM(content_size), 0) AS BIGINT) AS bytes
+FROM v GROUP BY host, visit
+"""

@@ -76,6 +76,27 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return out.drop(_B, "_scan_v", "_scan_in", "_scan_off", "_scan_tot")
 
 
+def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
+               bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among earlier rows of the same key,
+    null for the first. ``bucket`` must not decrease along ``order``.
+
+    With a struct that starts with the order columns, this is the row before.
+    """
+    keys = list(keys)
+    base = df.withColumn(_B, bucket).withColumn("_scan_v", value)
+    inner = (Window.partitionBy(*keys, _B).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    local = base.withColumn("_scan_in", F.max("_scan_v").over(inner))
+    before = (Window.partitionBy(*keys).orderBy(_B)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = base.groupBy(*keys, _B).agg(F.max("_scan_v").alias("_scan_top")).select(
+        *keys, _B, F.max("_scan_top").over(before).alias("_scan_off"))
+    out = _join_on_keys(local, offsets, [*keys, _B], null_safe=True)
+    return (out.withColumn(name, F.greatest("_scan_in", "_scan_off"))
+            .drop(_B, "_scan_v", "_scan_in", "_scan_off"))
+
+
 def number_rows(df: DataFrame, order: Sequence[str], bucket: Column, name: str,
                 keys: Sequence[str] = (), start: int = 1, ascending: bool = True,
                 null_safe: bool = True) -> DataFrame:

@@ -9,11 +9,11 @@ all rows, so per-user ordered work goes through the bucketed scans of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.scalars import epoch_ms_to_timestamp, whole_number
-from sparkwright.operators.scans import number_rows, running_total
+from sparkwright.operators.scans import max_before, number_rows, running_total
 
 PLAY = "NextSong"
 HOME = "Home"
@@ -194,3 +194,56 @@ def session_lengths(log: DataFrame) -> DataFrame:
                  F.count_if(F.col("page") == PLAY).alias("plays"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
             .withColumn("duration_ms", F.col("last_ts") - F.col("first_ts")))
+
+
+# Order of events -----------------------------------------------------------------
+
+def late_events(log: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Deliveries that came after a later action of their session, and how
+    much later that action was. Copies of an action count once, each of its
+    deliveries by itself."""
+    actions = log.groupBy("sessionId", "itemInSession").agg(
+        *[F.any_value(c).alias(c) for c in ("userId", "page", "ts")])
+    came = arrivals.join(actions, ["sessionId", "itemInSession"])
+    seen = max_before(came, ["sessionId"], ["arrival_id"], F.col("ts"),
+                      F.floor(F.col("arrival_id") / 100_000), "latest")
+    return seen.where("latest > ts").select(
+        "arrival_id", "sessionId", "itemInSession", "userId", "page", "ts",
+        (F.col("latest") - F.col("ts")).alias("late_by_ms"))
+
+
+def user_level_history(log: DataFrame) -> DataFrame:
+    """Each known user's free and paid periods: ``valid_to`` is the start of
+    the next one, null for the last. Only rows that change the level are
+    ordered per user; everything before runs in buckets of a minute."""
+    order = ["ts", "sessionId", "itemInSession"]
+    actions = (log.where("userId <> ''").groupBy("userId", *order)
+               .agg(F.min("level").alias("level")))
+    seen = max_before(actions, ["userId"], order, F.struct(*order, "level"),
+                      F.floor(F.col("ts") / 60_000), "last")
+    starts = seen.where(F.col("last").isNull() | ~F.col("level").eqNullSafe(F.col("last.level")))
+    periods = Window.partitionBy("userId").orderBy(*order)
+    return starts.select(
+        "userId", F.row_number().over(periods).alias("period"), "level",
+        epoch_ms_to_timestamp("ts").alias("valid_from"),
+        epoch_ms_to_timestamp(F.lead("ts").over(periods)).alias("valid_to"))
+
+
+REACTIONS = {"thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down",
+             "playlist_adds": "Add to Playlist"}
+
+
+def song_feedback(log: DataFrame) -> DataFrame:
+    """Reactions counted for the song that was playing: the latest play before
+    the reaction in its session."""
+    actions = (log.where(F.col("page").isin("NextSong", *REACTIONS.values()))
+               .groupBy("sessionId", "itemInSession")
+               .agg(*[F.any_value(c).alias(c) for c in ("page", "artist", "song")]))
+    play = F.when(F.col("page") == "NextSong", F.struct("itemInSession", "artist", "song"))
+    seen = max_before(actions.select("sessionId", "itemInSession", "page", play.alias("play")),
+                      ["sessionId"], ["itemInSession"], F.col("play"),
+                      F.floor(F.col("itemInSession") / 10_000), "playing")
+    return (seen.where((F.col("page") != "NextSong") & F.col("playing").isNotNull())
+            .groupBy("playing.artist", "playing.song")
+            .agg(*[F.count_if(F.col("page") == page).alias(name)
+                   for name, page in REACTIONS.items()]))

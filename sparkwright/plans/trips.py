@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sparkwright import schemas
 from sparkwright.operators import quality
 from sparkwright.operators.loads import VersionedTable, merge_by_key, replace_partitions
+from sparkwright.operators.scans import max_before
 
 
 def station_traffic(trips: DataFrame, window: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
@@ -217,3 +218,18 @@ def station_daily_balance(trips: DataFrame) -> DataFrame:
             .agg(F.sum("d").cast("bigint").alias("departures"),
                  F.sum("a").cast("bigint").alias("arrivals"))
             .withColumn("balance", F.col("arrivals") - F.col("departures")))
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Trips that start elsewhere than the bike's last trip ended: the bike was
+    moved in between. Copies of a trip count once."""
+    columns = ["trip_id", "bikeid", "start_time", "end_time", "from_station_id", "to_station_id"]
+    distinct = trips.select(*columns).dropDuplicates(["trip_id"])
+    last = F.struct("start_time", "trip_id", "to_station_id", "end_time")
+    seen = max_before(distinct, ["bikeid"], ["start_time", "trip_id"], last,
+                      F.to_date("start_time"), "last")
+    return seen.where("from_station_id <> last.to_station_id").select(
+        "trip_id", "bikeid", F.col("last.trip_id").alias("previous_trip_id"),
+        F.col("last.to_station_id").alias("moved_from"),
+        F.col("from_station_id").alias("moved_to"),
+        F.col("last.end_time").alias("last_seen"), F.col("start_time").alias("next_seen"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.operators.scans import max_before, running_total
+
 # Common Log Format: host ident user [time offset] "method path protocol" status size.
 ACCESS_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'
 ACCESS_LOG_FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint",
@@ -100,3 +102,20 @@ def largest_responses(parsed: DataFrame, k: int = 10) -> DataFrame:
     return (parsed.filter(F.col("is_valid") & F.col("content_size").isNotNull())
             .orderBy(F.desc("content_size"), F.asc("ts"), F.asc("value")).limit(k)
             .select("host", "endpoint", "content_size", "ts"))
+
+
+def host_visits(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each host's visits: runs of requests with at most ``gap_minutes`` from
+    one to the next, with their length, errors and bytes. A host with a tenth
+    of all requests is spread over hours."""
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    requests = parsed.where("is_valid and ts is not null").select(
+        "host", "ts", "response_code", "content_size")
+    seen = max_before(requests, ["host"], ["ts"], F.col("ts"), hour, "last")
+    starts = F.col("last").isNull() | (
+        F.unix_micros("ts") - F.unix_micros("last") > gap_minutes * 60_000_000)
+    numbered = running_total(seen, ["host"], ["ts"], starts.cast("bigint"), hour, "visit")
+    return numbered.groupBy("host", "visit").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+        F.count("*").alias("requests"), F.count_if(F.col("response_code") >= 400).alias("errors"),
+        F.coalesce(F.sum("content_size"), F.lit(0)).alias("bytes"))

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = [
-    "listen_events", "song_catalog", "film", "actor_credit", "inventory", "store_staff",
+    "listen_events", "listen_arrivals", "song_catalog", "film", "actor_credit", "inventory", "store_staff",
     "renter", "rental", "payment", "bike_trips", "bike_stations", "access_lines",
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "documents",
 ]

@@ -1,6 +1,7 @@
 """Jobs whose ids or outputs SQL cannot state, checked against brute-force
 versions, exact round trips, or SQL for the columns it can state."""
 
+import pytest
 import collections
 import json
 import os
@@ -120,3 +121,15 @@ def test_file_manifest_matches_a_walk(spark):
                    "2024-01-03": walked["2024-01-03"]}
     assert keys.count() == sum(walked.values())
     assert {r.month for r in keys.collect()} == {"2024-01"}
+
+
+def test_column_summaries_of_a_small_table(spark):
+    from sparkwright.catalog.tables import summarise_columns
+    rows = [(1, "b", 1.5, True), (3, "B", None, None), (None, "", float("nan"), False)]
+    made = spark.createDataFrame(rows, "n int, t string, x double, b boolean")
+    got = {r.column_name: r for r in summarise_columns(made, "made").collect()}
+    assert (got["n"].value_count, got["n"].null_count, got["n"].mean, got["n"].max_number) == (2, 1, 2, 3)
+    assert got["n"].stddev == pytest.approx(2 ** 0.5) and got["n"].min_text is None
+    assert (got["t"].min_text, got["t"].max_text, got["t"].mean) == ("", "b", None)
+    assert got["x"].min_number == 1.5 and got["x"].max_number != got["x"].max_number
+    assert (got["b"].value_count, got["b"].min_number, got["b"].min_text) == (2, None, None)

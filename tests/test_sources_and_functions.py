@@ -22,7 +22,7 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     out = fresh_location(spark, "csv-test")
     df = spark.createDataFrame(ROWS, SCHEMA)
     files.write_csv(df, out)
-    back = files.read_csv(spark, out, schema=SCHEMA)
+    back = files.read_csv(spark, out, schema=SCHEMA, multi_line=True)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
@@ -46,15 +46,28 @@ def test_stage_json_by_paths_types_or_nulls(spark):
     assert sorted(staged.collect(), key=lambda r: r.b) == [(5, "x"), (None, "y")]
 
 
-def test_stage_csv_skips_several_header_lines(spark):
-    out = fresh_location(spark, "stage-csv")
+def test_stage_csv_reads_alike_after_any_number_of_header_lines(spark):
     import os
-    os.makedirs(f"{out}/in")
-    with open(f"{out}/in/part.csv", "w") as fh:
-        fh.write("title line\nid;name\n1;a\n2;b\n")
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
-    staged = files.stage_csv(spark, f"{out}/in", f"{out}/t", schema, ";", ignore_headers=2)
-    assert sorted(staged.collect()) == [(1, "a"), (2, "b")]
+    for headers in (1, 2):
+        out = fresh_location(spark, "stage-csv")
+        os.makedirs(f"{out}/in")
+        for part in (1, 2):
+            with open(f"{out}/in/part{part}.csv", "w") as fh:
+                fh.write("title line\n" * (headers - 1) + "id;name\n")
+                fh.write(f'{part};"say ""hi"""\n{part + 2};""\n{part + 4};\n{part + 6}; a \n')
+        staged = files.stage_csv(spark, f"{out}/in", f"{out}/t", schema, ";", headers)
+        assert sorted(staged.collect(), key=lambda r: r.id) == [
+            (1, 'say "hi"'), (2, 'say "hi"'), (3, ""), (4, ""), (5, None), (6, None),
+            (7, " a "), (8, " a ")]
+
+
+def test_multi_line_fields(spark):
+    out = fresh_location(spark, "multi-line")
+    rows = spark.createDataFrame([(1, "two\nlines"), (2, "one")], "id int, name string")
+    files.write_csv(rows, out)
+    back = files.read_csv(spark, out, schema=rows.schema, multi_line=True)
+    assert sorted(back.collect()) == sorted(rows.collect())
 
 
 def test_pandas_udfs_and_sql_functions(spark):
