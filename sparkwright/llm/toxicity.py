@@ -93,7 +93,7 @@ def fit_thresholds(x: np.ndarray, grade: np.ndarray, words: tuple[str, ...],
 
 
 def typical_words(labelled: DataFrame, max_words: int = MAX_WORDS) -> tuple[str, ...]:
-    """Words found in at least a twentieth of the toxic texts and eight times as
+    """Words found in at least a fiftieth of the toxic texts and eight times as
     often there as in others, the most telling first."""
     found = labelled.select("_toxic", F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("_text"), F.lit(WORD), F.lit(0)))).alias("word"))
@@ -103,7 +103,7 @@ def typical_words(labelled: DataFrame, max_words: int = MAX_WORDS) -> tuple[str,
     share_clean = (F.col("n") - F.col("n_toxic") + 0.5) / (clean + 1)
     rows = (found.groupBy("word").agg(F.count("*").alias("n"),
                                       F.count_if(F.col("_toxic")).alias("n_toxic"))
-            .where((F.col("n_toxic") >= max(3, toxic / 20)) & (share_toxic > 8 * share_clean))
+            .where((F.col("n_toxic") >= max(3, toxic / 50)) & (share_toxic > 8 * share_clean))
             .orderBy(F.desc(share_toxic / share_clean), "word").limit(max_words).collect())
     return tuple(r["word"] for r in rows)
 
