@@ -1,26 +1,24 @@
 """Scoring documents by a byte-context model learnt from the corpus itself.
 
-Contexts of the model (``ppm``) reach back to the start of a word, so a word
-costs the same wherever it stands, and each distinct word is scored once:
-
-1. tasks read the texts in blocks, list each block's distinct words and keep
-   the documents as word numbers, stored in the shared folder;
-2. the words' training counts are summed into a lexicon;
-3. the lexicon's n-grams are counted, and scored where those with the same
-   nearest bytes meet;
-4. scores return to the lexicon, from there to the blocks, and are summed for
-   each document.
-
-The trie is never in one place. Only n-grams of three bytes, at most 2^24,
-are known to all tasks.
+Contexts of the model (``ppm``) reach back across words, so passages that the
+corpus repeats are cheap. The trie is never in one place:
+
+1. tasks read the texts in blocks and store, in the shared folder, each
+   block's texts, distinct words and distinct n-grams with training counts;
+2. counts of words and n-grams are summed over all blocks;
+3. n-grams are scored where those with the same nearest bytes meet;
+4. each block gets the counts and scores of its own words and n-grams back,
+   and adds them up along its texts.
+
+What moves grows with the distinct n-grams of blocks, not with their length.
+Only n-grams of three bytes, at most 2^24, are known to all tasks.
 """
 
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,64 +30,66 @@ from sparkwright.llm.blocks import text_blocks, texts_of
 from sparkwright.session import fresh_location
 
 BLOCK_BYTES = 32 << 20
-#: Distinct words that are scored together, on average.
-SHARD_WORDS = 200_000
-STORED = ("kind string, block long, doc_id long, learnt boolean, numbers binary, "
-          "number int, word binary, n long")
+#: Symbols whose n-grams are in memory together.
+WINDOW = 2 << 20
+STORED = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("learnt", pa.bool_()),
+                    ("spelled", pa.binary()), ("word", pa.binary()), ("gram", pa.int64()),
+                    ("n", pa.int64())])
 
 
-def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as word numbers, then the words behind the numbers."""
+def _spell(text: str) -> bytes:
+    """A text's tokens, each but the end followed by one space."""
+    return b" ".join([*text.encode().lower().split(), ppm.TEXT_END])
+
+
+def _windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of texts with the number of the text that each is in."""
+    size = np.fromiter(map(len, texts), np.int64, len(texts))
+    starts, symbols = np.cumsum(size) - size, np.frombuffer(b"".join(texts), np.uint8)
+    for first in range(0, len(symbols), WINDOW):
+        yield ppm.text_grams(symbols, starts, first, min(first + WINDOW, len(symbols)))
+
+
+def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
+
+
+def _list_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's texts, then its words, then its n-grams."""
     for block in text_blocks(iter(batches), "text", BLOCK_BYTES):
         name = int.from_bytes(os.urandom(8), "little", signed=True)
-        numbers: dict[bytes, int] = defaultdict(count().__next__)
-        learnt = block.column("learnt").to_pylist()
-        docs = [np.fromiter(map(numbers.__getitem__, [*t.encode().lower().split(), ppm.TEXT_END]),
-                            np.uint32) for t in texts_of(block, "text")]
-        seen = np.zeros(len(numbers), np.int64)
-        for ids, counts in zip(docs, learnt):
+        learnt = block.column("learnt").to_numpy()
+        texts = [_spell(t) for t in texts_of(block, "text")]
+        for start in range(0, len(texts), 1000):
+            some = slice(start, start + 1000)
+            yield _stored(name, doc_id=block.column("doc_id").slice(start, 1000).combine_chunks(),
+                          learnt=learnt[some], spelled=texts[some])
+        seen: Counter[bytes] = Counter()
+        for text, counts in zip(texts, learnt):
             if counts:
-                np.add.at(seen, ids, 1)
-        for start in range(0, len(docs), 2000):
-            some = docs[start:start + 2000]
-            yield _stored(len(some), kind="doc", block=name, learnt=learnt[start:start + 2000],
-                          doc_id=block.column("doc_id").slice(start, 2000).to_pylist(),
-                          numbers=[x.tobytes() for x in some])
-        words = list(numbers)
+                seen.update(_tokens(text))
+            else:
+                seen.update(dict.fromkeys(_tokens(text), 0))
+        words, n = list(seen), list(seen.values())
         for start in range(0, len(words), 50_000):
-            some = words[start:start + 50_000]
-            yield _stored(len(some), kind="word", block=name, word=some,
-                          number=np.arange(start, start + len(some)), n=seen[start:start + 50_000])
+            yield _stored(name, word=words[start:start + 50_000], n=n[start:start + 50_000])
+        parts = [_sum_by_key(grams, learnt[text]) for text, grams in _windows(texts)]
+        grams, n = _sum_by_key(*map(np.concatenate, zip(*parts)))
+        for start in range(0, len(grams), 200_000):
+            yield _stored(name, gram=grams[start:start + 200_000], n=n[start:start + 200_000])
 
 
-def _stored(rows: int, **values) -> pa.RecordBatch:
-    kinds = {"kind": pa.string(), "block": pa.int64(), "doc_id": pa.int64(),
-             "learnt": pa.bool_(), "numbers": pa.binary(), "number": pa.int32(),
-             "word": pa.binary(), "n": pa.int64()}
-    columns = []
-    for name, kind in kinds.items():
-        value = values.get(name)
-        columns.append(pa.repeat(pa.scalar(value, kind), rows) if value is None
-                       or isinstance(value, (str, int)) else pa.array(value, kind))
-    return pa.RecordBatch.from_arrays(columns, names=list(kinds))
+def _tokens(spelled: bytes) -> list[bytes]:
+    return [*spelled[:-1].split(), ppm.TEXT_END]
 
 
-def _count_grams(key: tuple, words: pa.Table) -> pa.Table:
-    grams, starts = ppm.word_grams(words.column("word").to_pylist())
-    each = np.diff(np.append(starts, len(grams)))
-    distinct, at = np.unique(grams, return_inverse=True)
-    n = np.bincount(at, np.repeat(words.column("c").to_numpy(), each), len(distinct))
-    return pa.table({"shard": pa.repeat(key[0], len(distinct)), "gram": distinct,
-                     "n": n.astype(np.int64)})
-
-
-def _score_words(key: tuple, words: pa.Table, scored: pa.Table) -> pa.Table:
-    grams, starts = ppm.word_grams(words.column("word").to_pylist())
-    known = scored.column("gram").to_numpy()
-    order = np.argsort(known)
-    costs = scored.column("log_p").to_numpy()[order][np.searchsorted(known[order], grams)]
-    return pa.table({"key": words.column("key"), "c": words.column("c"),
-                     "log_p": np.add.reduceat(costs, starts) if len(starts) else costs})
+def _stored(block: int, **values) -> pa.RecordBatch:
+    rows = len(next(iter(values.values())))
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(block, f.type), rows) if f.name == "block"
+         else pa.array(values[f.name], f.type) if f.name in values
+         else pa.nulls(rows, f.type) for f in STORED], schema=STORED)
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
@@ -127,49 +127,54 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id",
     probability. A null text is empty and has its end only.
     """
     spark = docs.sparkSession
-    where = fresh_location(spark, "numbered-texts")
+    where = fresh_location(spark, "listed-texts")
     (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                  F.coalesce(learn, F.lit(False)).alias("learnt"))
-     .mapInArrow(_numbered, STORED).write.option("compression", "zstd")
-     .partitionBy("kind").parquet(where))
-    stored = spark.read.schema(STORED).parquet(where)
-    listed = stored.where("kind = 'word'").select("block", "number", "word", "n",
-                                                  F.xxhash64("word").alias("key"))
+     .mapInArrow(_list_blocks, "block long, doc_id long, learnt boolean, spelled binary, "
+                               "word binary, gram long, n long")
+     .write.option("compression", "zstd").parquet(where))
+    stored = spark.read.parquet(where)
+    words = stored.where("word is not null").select("block", "word", "n")
+    grams = stored.where("gram is not null").select("block", "gram", "n")
+
     where = fresh_location(spark, "lexicon")
-    (listed.groupBy("key").agg(F.any_value("word").alias("word"), F.sum("n").alias("c"))
+    (words.groupBy("word").agg(F.sum("n").alias("c"))
      .write.option("compression", "zstd").parquet(where))
     lexicon = spark.read.parquet(where)
-    size = lexicon.agg(F.count("*"), F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    shards = max(1, round(size[0] / SHARD_WORDS))
-    sharded = lexicon.withColumn("shard", F.pmod("key", F.lit(shards)))
+    total, distinct = lexicon.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    floor = np.log10(total + 0.5 * (distinct + 1))
 
-    where = fresh_location(spark, "shard-ngrams")
-    (sharded.groupBy("shard").applyInArrow(_count_grams, "shard long, gram long, n long")
-     .write.option("compression", "zstd").parquet(where))
-    grams = spark.read.parquet(where)
-    scored = grams.select("shard", "gram").join(gram_scores(grams.select("gram", "n")), "gram")
-    words = (sharded.groupBy("shard").cogroup(scored.groupBy("shard"))
-             .applyInArrow(_score_words, "key long, c long, log_p double"))
-    floor = F.log10(F.lit(size[1] + 0.5 * (size[2] + 1)))
-    costs = words.select("key", (F.col("c") > 0).alias("known"), "log_p",
-                         (F.log10(F.col("c") + 0.5) - floor).alias("base"))
-    prices = listed.select(F.col("block").alias("at"), "number", "key").join(costs, "key")
+    counted = words.drop("n").join(lexicon, "word").select(
+        F.col("block").alias("at"), "word", F.lit(None).cast("long").alias("gram"),
+        F.col("c").cast("double").alias("value"))
+    priced = grams.drop("n").join(gram_scores(grams.select("gram", "n")), "gram").select(
+        F.col("block").alias("at"), F.lit(None).cast("binary").alias("word"), "gram",
+        F.col("log_p").alias("value"))
 
     def add_up(key: tuple, texts: pa.Table, prices: pa.Table) -> pa.Table:
-        order = np.argsort(prices.column("number").to_numpy())
-        known, log_p, base = (prices.column(c).to_numpy()[order].astype(float)
-                              for c in ("known", "log_p", "base"))
-        rows = [np.frombuffer(x, np.uint32) for x in texts.column("numbers").to_pylist()]
-        total = lambda of: np.array([of[x].sum() for x in rows])
+        is_word = prices.column("word").is_valid()
+        of_words, of_grams = prices.filter(is_word), prices.filter(prices.column("gram").is_valid())
+        count_of = dict(zip(of_words.column("word").to_pylist(), of_words.column("value").to_pylist()))
+        known_grams = of_grams.column("gram").to_numpy()
+        order = np.argsort(known_grams)
+        known_grams, log_p = known_grams[order], of_grams.column("value").to_numpy()[order]
+
+        spelled = texts.column("spelled").to_pylist()
+        counts = [np.array([count_of[w] for w in _tokens(t)]) for t in spelled]
+        score = np.zeros(len(spelled))
+        for text, own in _windows(spelled):
+            costs = log_p[np.searchsorted(known_grams, own)]
+            score[text[0]:text[-1] + 1] += np.bincount(text - text[0], costs)
         return pa.table({
             "doc_id": texts.column("doc_id"),
             "held_out": pa.array([not x for x in texts.column("learnt").to_pylist()]),
-            "n_tokens": np.array([len(x) for x in rows], np.int64),
-            "n_known": total(known).astype(np.int64),
-            "train_tokens": np.full(len(rows), size[1], np.int64),
-            "base_score": total(base), "score": total(log_p)})
-
-    texts = stored.where("kind = 'doc'").select("block", "doc_id", "learnt", "numbers")
-    return (texts.groupBy("block").cogroup(prices.drop("key").groupBy("at")).applyInArrow(
+            "n_tokens": np.array([len(c) for c in counts], np.int64),
+            "n_known": np.array([np.count_nonzero(c) for c in counts], np.int64),
+            "train_tokens": np.full(len(counts), total, np.int64),
+            "base_score": np.array([(np.log10(c + 0.5) - floor).sum() for c in counts]),
+            "score": score})
+
+    texts = stored.where("spelled is not null").select("block", "doc_id", "learnt", "spelled")
+    return (texts.groupBy("block").cogroup(counted.unionAll(priced).groupBy("at")).applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, "
                 "train_tokens long, base_score double, score double"))

@@ -2,9 +2,10 @@
 
 A symbol is predicted from the longest context in which it was seen. A
 context that doesn't know the symbol escapes to the next shorter one, with
-method C's estimate: as likely as the number of different symbols it has
-seen. Symbols known to the longer context are then excluded from the shorter
-one's counts. Below the empty context all symbols are equally likely.
+method D's estimate: half a count for each different symbol it has seen, taken
+from the counts of these symbols. Symbols known to the longer context are then
+excluded from the shorter one's counts. Below the empty context all symbols
+are equally likely.
 
 The context trie is kept as sorted arrays of n-grams. An n-gram is one
 integer: the byte before the symbol on top, then the one before that, and so
@@ -19,27 +20,30 @@ import numpy as np
 ORDER = 6
 #: Contexts up to this length are known everywhere: at most 2^24 n-grams.
 LOW_ORDER = 2
-#: Stands for the start of a word in contexts, and for its end as a symbol.
+#: What each symbol seen in a context gives up for those not seen there.
+DISCOUNT = 0.5
+#: Stands before the start of a text in contexts.
 GAP = 0x20
 #: The symbol for the end of a text; no word has a line feed.
 TEXT_END = b"\n"
 
 
-def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram of every symbol of every word, its end included, and where
-    each word's n-grams begin. The end of the text has no end of its own."""
-    joined = b"".join(w if w == TEXT_END else w + b" " for w in words)
-    size = np.fromiter((1 if w == TEXT_END else len(w) + 1 for w in words), np.int64, len(words))
-    starts = np.cumsum(size) - size
-    symbols = np.frombuffer(joined, np.uint8).astype(np.int64)
-    place = np.arange(len(symbols)) - np.repeat(starts, size)
-    grams = symbols.copy()
+def text_grams(symbols: np.ndarray, starts: np.ndarray, first: int,
+               last: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which text each of the symbols ``first`` to ``last`` is in, and its n-gram.
+
+    ``symbols`` are the bytes of texts that follow each other, ``starts`` the
+    places where texts begin. Contexts end at the start of their text.
+    """
+    at = np.arange(first, last)
+    text = np.searchsorted(starts, at, "right") - 1
+    place = at - starts[text]
+    grams = symbols[first:last].astype(np.int64)
     for back in range(1, ORDER + 1):
-        before = np.concatenate([np.zeros(back, np.int64), symbols[:len(symbols) - back]]) \
-            if back <= len(symbols) else np.zeros(len(symbols), np.int64)
+        before = symbols[np.maximum(at - back, 0)].astype(np.int64)
         before = np.where(place >= back, before, np.where(place == back - 1, GAP, 0))
         grams |= before << (8 * (ORDER - back + 1))
-    return grams, starts
+    return text, grams
 
 
 def shorten(grams: np.ndarray, order: int, of: int = ORDER) -> np.ndarray:
@@ -110,11 +114,11 @@ def log_probabilities(grams: np.ndarray, counts: np.ndarray, low: list[Level]) -
         total, kinds, next_shadow = levels[order].contexts_of(own)
         fresh = kinds - known  # symbols that no longer context knew
         useful = open_ & (fresh > 0)
-        room = np.where(useful, total - shadow + fresh, 1.0)
+        room = np.where(useful, total - shadow, 1.0)
         hit = useful & (count > 0)
-        result += np.where(hit, np.log10(np.where(hit, count, 1.0) / room), 0.0)
+        result += np.where(hit, np.log10(np.where(hit, count - DISCOUNT, 1.0) / room), 0.0)
         missed = useful & ~hit
-        result += np.where(missed, np.log10(np.where(missed, fresh, 1.0) / room), 0.0)
+        result += np.where(missed, np.log10(np.where(missed, DISCOUNT * fresh, 1.0) / room), 0.0)
         open_ &= ~hit
         shadow, known = next_shadow, kinds
     return result - np.where(open_, np.log10(np.maximum(256 - known, 1)), 0.0)

@@ -7,10 +7,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sparkwright.llm import (components, digests, lm_scores, main_text, near_dup, neighbours,
-                             page_examples, page_tree, token_rollups, warc)
+                             page_examples, page_tree, ppm, token_rollups, warc)
 from sparkwright.session import fresh_location
 
 
@@ -74,6 +75,30 @@ def test_scores_use_exact_counts_and_stay_probabilities(spark):
             assert r.held_out == (r.doc_id % 5 == 1) and r.score < 0
 
 
+def test_symbols_after_a_context_share_one_probability():
+    texts = [b"the cat sat on the mat \n", b"the hat \n", "d\u00e9j\u00e0 vu \n".encode(), b"\n"]
+    size = np.array([len(t) for t in texts])
+    _, seen = ppm.text_grams(np.frombuffer(b"".join(texts), np.uint8), np.cumsum(size) - size,
+                             0, size.sum())
+    for context in {*(seen >> 8).tolist(), 0x7A7A7A7A7A7A, seen[3] >> 8 & ~255}:
+        every = (context << 8) | np.arange(256)
+        grams = np.union1d(seen, every)
+        counts = np.array([(seen == g).sum() for g in grams])
+        low = ppm.low_levels(ppm.shorten(grams, ppm.LOW_ORDER), counts)
+        log_p = ppm.log_probabilities(grams, counts, low)
+        assert (10 ** log_p[np.isin(grams, every)]).sum() == pytest.approx(1)
+
+
+def test_a_passage_that_the_corpus_repeats_is_cheap(spark):
+    rng = random.Random(8)
+    words = [_text(rng, 1) for _ in range(300)]
+    passage = " ".join(rng.choices(words, k=60))
+    rows = [(i, passage if i % 2 else " ".join(rng.choices(words, k=60))) for i in range(40)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in lm_scores.score_documents(made, made["doc_id"] < 36).collect()}
+    assert got[37].score > 0.2 * got[37].base_score and got[37].score > got[38].score
+
+
 def test_each_row_meets_the_next_one(spark):
     rows = [(i * 7 % 101, f"text {i * 7 % 101}") for i in range(101)]
     made = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
