@@ -16,12 +16,13 @@ Only n-grams of three bytes, at most 2^24, are known to all tasks.
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,15 +51,23 @@ def _windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ppm.text_grams(symbols, starts, first, min(first + WINDOW, len(symbols)))
 
 
-def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, at = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
+def _learnt_grams(texts: list[bytes], learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all texts, and how often those to learn from have them."""
+    parts = []
+    for text, grams in _windows(texts):
+        # The lowest bit says whether to count; sorting plain integers is fast.
+        parts.append(np.unique((grams << 1) | learnt[text], return_counts=True))
+    marked, n = map(np.concatenate, zip(*parts))
+    order = np.argsort(marked)
+    grams, n = marked[order] >> 1, (n * (marked & 1))[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[first], np.add.reduceat(n, first)
 
 
 def _list_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's texts, then its words, then its n-grams."""
-    for block in text_blocks(iter(batches), "text", BLOCK_BYTES):
-        name = int.from_bytes(os.urandom(8), "little", signed=True)
+    names = count(TaskContext.get().partitionId() << 32)
+    for name, block in zip(names, text_blocks(iter(batches), "text", BLOCK_BYTES)):
         learnt = block.column("learnt").to_numpy()
         texts = [_spell(t) for t in texts_of(block, "text")]
         for start in range(0, len(texts), 1000):
@@ -74,8 +83,7 @@ def _list_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, n = list(seen), list(seen.values())
         for start in range(0, len(words), 50_000):
             yield _stored(name, word=words[start:start + 50_000], n=n[start:start + 50_000])
-        parts = [_sum_by_key(grams, learnt[text]) for text, grams in _windows(texts)]
-        grams, n = _sum_by_key(*map(np.concatenate, zip(*parts)))
+        grams, n = _learnt_grams(texts, learnt)
         for start in range(0, len(grams), 200_000):
             yield _stored(name, gram=grams[start:start + 200_000], n=n[start:start + 200_000])
 
@@ -109,10 +117,10 @@ def gram_scores(grams: DataFrame) -> DataFrame:
             table = pa.Table.from_batches(held)
             own = table.column("gram").to_numpy()
             costs = ppm.log_probabilities(own, table.column("n").to_numpy(), low)
-            yield from pa.table({"gram": own, "log_p": costs}).to_batches(max_chunksize=100_000)
+            yield from pa.table({"gram": own, "log_p": costs.astype(np.float32)}).to_batches(max_chunksize=100_000)
 
     near = F.shiftright("gram", 8 * (ppm.ORDER - ppm.LOW_ORDER))
-    return total.repartition(near).mapInArrow(score, "gram long, log_p double")
+    return total.repartition(near).mapInArrow(score, "gram long, log_p float")
 
 
 def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id",
@@ -145,19 +153,19 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id",
     floor = np.log10(total + 0.5 * (distinct + 1))
 
     counted = words.drop("n").join(lexicon, "word").select(
-        F.col("block").alias("at"), "word", F.lit(None).cast("long").alias("gram"),
-        F.col("c").cast("double").alias("value"))
+        F.col("block").alias("at"), "word", F.col("c").alias("number"),
+        F.lit(None).cast("float").alias("log_p"))
     priced = grams.drop("n").join(gram_scores(grams.select("gram", "n")), "gram").select(
-        F.col("block").alias("at"), F.lit(None).cast("binary").alias("word"), "gram",
-        F.col("log_p").alias("value"))
+        F.col("block").alias("at"), F.lit(None).cast("binary").alias("word"),
+        F.col("gram").alias("number"), "log_p")
 
     def add_up(key: tuple, texts: pa.Table, prices: pa.Table) -> pa.Table:
-        is_word = prices.column("word").is_valid()
-        of_words, of_grams = prices.filter(is_word), prices.filter(prices.column("gram").is_valid())
-        count_of = dict(zip(of_words.column("word").to_pylist(), of_words.column("value").to_pylist()))
-        known_grams = of_grams.column("gram").to_numpy()
+        of_words = prices.filter(prices.column("word").is_valid())
+        of_grams = prices.filter(prices.column("log_p").is_valid())
+        count_of = dict(zip(of_words.column("word").to_pylist(), of_words.column("number").to_pylist()))
+        known_grams = of_grams.column("number").to_numpy()
         order = np.argsort(known_grams)
-        known_grams, log_p = known_grams[order], of_grams.column("value").to_numpy()[order]
+        known_grams, log_p = known_grams[order], of_grams.column("log_p").to_numpy()[order]
 
         spelled = texts.column("spelled").to_pylist()
         counts = [np.array([count_of[w] for w in _tokens(t)]) for t in spelled]

@@ -80,7 +80,7 @@ def test_symbols_after_a_context_share_one_probability():
     size = np.array([len(t) for t in texts])
     _, seen = ppm.text_grams(np.frombuffer(b"".join(texts), np.uint8), np.cumsum(size) - size,
                              0, size.sum())
-    for context in {*(seen >> 8).tolist(), 0x7A7A7A7A7A7A, seen[3] >> 8 & ~255}:
+    for context in {*(seen >> 8).tolist(), 0x7A7A7A7A7A, seen[3] >> 8 & ~255}:
         every = (context << 8) | np.arange(256)
         grams = np.union1d(seen, every)
         counts = np.array([(seen == g).sum() for g in grams])
