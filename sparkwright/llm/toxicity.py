@@ -1,13 +1,14 @@
 """How toxic a text is, on an ordered scale, by cumulative-link regression.
 
-The model has one weight per word and an ascending threshold between any two
+The model has one weight per term and an ascending threshold between any two
 neighbouring grades: P(grade >= k) = sigmoid(w . x - threshold_k). All
 thresholds share the weights, so mild and severe texts inform each other. A
-word's feature is its share of the text, so one rude word in a long text
-weighs little.
+term is a word or the beginning of one, so that a rude stem is known whatever
+its ending. Its feature is its share of the text, so one rude word in a long
+text weighs little.
 
 Labels only say toxic or not. Toxic texts are graded 1 to ``GRADES - 1`` by
-how much of them consists of words typical of toxic texts, in equal parts.
+how much of them consists of terms typical of toxic texts, in equal parts.
 """
 
 from __future__ import annotations
@@ -29,57 +30,92 @@ from sparkwright.session import fresh_location
 #: Labelled documents that the fit may use, picked by a hash of their id.
 MAX_LABELLED = 20_000
 GRADES = 4
-#: Words that the model may weigh.
-MAX_WORDS = 128
+#: Toxic texts that a term must stand in. A fixed number, not a share of all
+#: toxic texts, so that a language with few of them has terms too.
+MIN_TOXIC_TEXTS = 3
+#: Letters of the shortest beginning that is a term.
+SHORTEST_STEM = 4
 WORD = r"\p{L}+"
 
 
+@dataclass(frozen=True)
+class Features:
+    """Sparse features of ``texts`` texts: ``value`` of term ``term`` in text ``row``."""
+
+    texts: int
+    row: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+
+    def weighted(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each text's features."""
+        return np.bincount(self.row, self.value * weights[self.term], self.texts)
+
+    def gathered(self, by_text: np.ndarray, terms: int) -> np.ndarray:
+        """For each of ``terms`` terms, its features times the texts' numbers, summed."""
+        return np.bincount(self.term, self.value * by_text[self.row], terms)
+
+
 @dataclass(frozen=True)
 class SeverityModel:
-    """``words`` with their ``weights``; ``thresholds`` ascend, one per grade above 0."""
+    """``terms`` with their ``weights``; ``thresholds`` ascend, one per grade above 0."""
 
-    words: tuple[str, ...]
+    terms: tuple[str, ...]
     weights: tuple[float, ...]
     thresholds: tuple[float, ...]
 
-    def at_least(self, x: np.ndarray) -> np.ndarray:
-        """P(grade >= k) for each row of features and each k from 1."""
-        z = (x @ np.array(self.weights))[:, None] - np.array(self.thresholds)
+    def at_least(self, x: Features) -> np.ndarray:
+        """P(grade >= k) for each text and each k from 1."""
+        z = x.weighted(np.array(self.weights))[:, None] - np.array(self.thresholds)
         return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def word_shares(texts: list[str], words: tuple[str, ...]) -> np.ndarray:
-    """A row per text: log(1 + occurrences in a thousand words) for each of ``words``."""
-    at, find = {w: i for i, w in enumerate(words)}, regex.compile(WORD).findall
-    x = np.zeros((len(texts), len(words)))
-    for row, text in zip(x, texts):
-        found = find(text.lower())
-        for word, n in Counter(filter(at.__contains__, found)).items():
-            row[at[word]] = n * 1000 / len(found)
-    return np.log1p(x)
-
-
-def fit_thresholds(x: np.ndarray, grade: np.ndarray, words: tuple[str, ...],
+def terms_of(word: str) -> list[str]:
+    """The word and its beginnings, which end in a hyphen."""
+    return [word, *(word[:k] + "-" for k in range(SHORTEST_STEM, len(word)))]
+
+
+def term_shares(texts: list[str], terms: tuple[str, ...]) -> Features:
+    """log(1 + occurrences in a thousand words) of each of ``terms`` in each text."""
+    at, find = {t: i for i, t in enumerate(terms)}, regex.compile(WORD).findall
+    known: dict[str, list[int]] = {}
+    row, term, value = [], [], []
+    for number, text in enumerate(texts):
+        words = find(text.lower())
+        found: Counter[int] = Counter()
+        for word, n in Counter(words).items():
+            if word not in known:
+                known[word] = [at[t] for t in terms_of(word) if t in at]
+            for i in known[word]:
+                found[i] += n
+        row += [number] * len(found)
+        term += found.keys()
+        value += [n * 1000 / len(words) for n in found.values()]
+    return Features(len(texts), np.array(row, int), np.array(term, int),
+                    np.log1p(np.array(value, float)))
+
+
+def fit_thresholds(x: Features, grade: np.ndarray, terms: tuple[str, ...],
                    penalty: float = 1e-4, steps: int = 600) -> SeverityModel:
     """Maximum likelihood by gradient steps, with a small penalty on the weights.
 
     Thresholds are a first one plus positive distances, so they stay in order.
     """
     levels = int(grade.max(initial=0))
-    if not levels or not len(words):
-        return SeverityModel(words, (0.0,) * len(words), (40.0,) * (GRADES - 1))
-    w, first, gaps = np.zeros(x.shape[1]), 1.0, np.zeros(levels - 1)
-    moments = [np.zeros(x.shape[1] + levels) for _ in range(2)]
+    if not levels or not terms:
+        return SeverityModel(terms, (0.0,) * len(terms), (40.0,) * (GRADES - 1))
+    w, first, gaps = np.zeros(len(terms)), 1.0, np.zeros(levels - 1)
+    moments = [np.zeros(len(terms) + levels) for _ in range(2)]
     rows = np.arange(len(grade))
     for step in range(1, steps + 1):
         cuts = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
-        above = 1 / (1 + np.exp(-np.clip((x @ w)[:, None] - cuts, -30, 30)))
-        edges = np.column_stack([np.ones(len(x)), above, np.zeros(len(x))])
+        above = 1 / (1 + np.exp(-np.clip(x.weighted(w)[:, None] - cuts, -30, 30)))
+        edges = np.column_stack([np.ones(x.texts), above, np.zeros(x.texts)])
         slope = edges * (1 - edges)
         p = np.maximum(edges[rows, grade] - edges[rows, grade + 1], 1e-9)
         low, high = slope[rows, grade] / p, slope[rows, grade + 1] / p
-        to_w = x.T @ (low - high) / len(x) - penalty * w
-        to_cut = np.array([(high[grade == k].sum() - low[grade == k + 1].sum()) / len(x)
+        to_w = x.gathered(low - high, len(w)) / x.texts - penalty * w
+        to_cut = np.array([(high[grade == k].sum() - low[grade == k + 1].sum()) / x.texts
                            for k in range(levels)])
         to_gaps = np.cumsum(to_cut[::-1])[::-1][1:] * np.exp(gaps)
         g = np.concatenate([to_w, [to_cut.sum()], to_gaps])
@@ -89,23 +125,35 @@ def fit_thresholds(x: np.ndarray, grade: np.ndarray, words: tuple[str, ...],
             np.sqrt(moments[1] / (1 - 0.99 ** step)) + 1e-8)
         w, first, gaps = w + move[:len(w)], first + move[len(w)], gaps + move[len(w) + 1:]
     cuts = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
-    return SeverityModel(words, tuple(w.tolist()), tuple(cuts.tolist()))
+    return SeverityModel(terms, tuple(w.tolist()), tuple(cuts.tolist()))
+
+
+def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    find = regex.compile(WORD).findall
+    for block in text_blocks(iter(batches), "_text"):
+        n, n_toxic = Counter(), Counter()
+        for text, toxic in zip(texts_of(block, "_text"), block.column("_toxic").to_pylist()):
+            found = {t for word in set(find(text.lower())) for t in terms_of(word)}
+            n.update(found)
+            if toxic:
+                n_toxic.update(found)
+        yield from pa.table({"term": pa.array(n, pa.string()), "n": pa.array(n.values(), pa.int64()),
+                             "n_toxic": pa.array([n_toxic[t] for t in n], pa.int64())}).to_batches()
 
 
-def typical_words(labelled: DataFrame, max_words: int = MAX_WORDS) -> tuple[str, ...]:
-    """Words found in at least a fiftieth of the toxic texts and eight times as
+def typical_terms(labelled: DataFrame) -> tuple[str, ...]:
+    """Terms found in ``MIN_TOXIC_TEXTS`` toxic texts or more and eight times as
     often there as in others, the most telling first."""
-    found = labelled.select("_toxic", F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("_text"), F.lit(WORD), F.lit(0)))).alias("word"))
     totals = {r[0]: r[1] for r in labelled.groupBy("_toxic").count().collect()}
     toxic, clean = totals.get(True, 0), totals.get(False, 0)
     share_toxic = (F.col("n_toxic") + 0.5) / (toxic + 1)
     share_clean = (F.col("n") - F.col("n_toxic") + 0.5) / (clean + 1)
-    rows = (found.groupBy("word").agg(F.count("*").alias("n"),
-                                      F.count_if(F.col("_toxic")).alias("n_toxic"))
-            .where((F.col("n_toxic") >= max(3, toxic / 50)) & (share_toxic > 8 * share_clean))
-            .orderBy(F.desc(share_toxic / share_clean), "word").limit(max_words).collect())
-    return tuple(r["word"] for r in rows)
+    rows = (labelled.select("_toxic", "_text")
+            .mapInArrow(_term_counts, "term string, n long, n_toxic long")
+            .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+            .where((F.col("n_toxic") >= MIN_TOXIC_TEXTS) & (share_toxic > 8 * share_clean))
+            .orderBy(F.desc(share_toxic / share_clean), "term").collect())
+    return tuple(r["term"] for r in rows)
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -126,26 +174,31 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
      .agg(F.min(F.struct("_id", "_text", "_toxic")).alias("r")).select("r.*")
      .write.parquet(where))
     labelled = spark.read.parquet(where)
-    words = typical_words(labelled)
+    terms = typical_terms(labelled)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(iter(batches), "_text"):
-            x = word_shares(texts_of(block, "_text"), words)
+            x = term_shares(texts_of(block, "_text"), terms)
+            ends = np.searchsorted(x.row, np.arange(x.texts + 1))
+            lists = lambda values: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
             yield pa.RecordBatch.from_pydict(
                 {"_id": block.column("_id").combine_chunks().cast(pa.string()),
                  "_toxic": block.column("_toxic").combine_chunks(),
-                 "x": pa.array(x.tolist(), pa.list_(pa.float64()))})
+                 "term": lists(pa.array(x.term, pa.int32())), "x": lists(pa.array(x.value))})
 
-    rows = labelled.mapInArrow(measure, "_id string, _toxic boolean, x array<double>").collect()
+    rows = labelled.mapInArrow(
+        measure, "_id string, _toxic boolean, term array<int>, x array<double>").collect()
     rows.sort(key=lambda r: r["_id"])
-    x = np.array([r["x"] for r in rows], float).reshape(len(rows), len(words))
+    x = Features(len(rows), np.repeat(np.arange(len(rows)), [len(r["x"]) for r in rows]),
+                 np.array([t for r in rows for t in r["term"]], int),
+                 np.array([v for r in rows for v in r["x"]], float))
     is_toxic = np.array([r["_toxic"] for r in rows], bool)
     grade = np.zeros(len(rows), int)
-    share = np.expm1(x).sum(1)
+    share = np.bincount(x.row, np.expm1(x.value), x.texts)
     if is_toxic.any():
         bounds = np.quantile(share[is_toxic], np.linspace(0, 1, GRADES)[1:-1])
         grade[is_toxic] = 1 + np.searchsorted(bounds, share[is_toxic], "right")
-    return fit_thresholds(x, grade, words)
+    return fit_thresholds(x, grade, terms)
 
 
 def add_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
@@ -162,7 +215,7 @@ def add_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> D
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(iter(batches), text):
-            above = model.at_least(word_shares(texts_of(block, text), model.words))
+            above = model.at_least(term_shares(texts_of(block, text), model.terms))
             block = block.select([f.name for f in kept])
             block = (block.append_column("severity", pa.array(above.sum(1)))
                      .append_column("toxic", pa.array(above[:, 0] > 0.5)))

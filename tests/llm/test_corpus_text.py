@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkwright.llm import byte_bpe, digests, packing, quality_rules, queries, toxicity
@@ -126,6 +127,26 @@ def test_severity_follows_rude_words(spark):
     assert not toxicity.add_severity(made, empty).where("toxic").count()
 
 
+def test_severity_knows_a_language_with_few_toxic_texts(spark):
+    # Invented insults: one language has 300 toxic texts, the other 5, whose
+    # rude words share a stem and differ in their endings.
+    rng = random.Random(6)
+    endings = ["a", "os", "ita", "ada", "ero", "ucho"]
+    def text(letters, rude):
+        words = ["".join(rng.choices(letters, k=5)) for _ in range(40)]
+        return " ".join(words + rude)
+    rows = [(i, text("abcdefgh", ["blorf"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(900)]
+    rows += [(900 + i, text("mnopqrst", ["zurrel" + e for e in rng.sample(endings[:5], 3)] * (i < 5)),
+              int(i < 5)) for i in range(100)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(made.drop("toxic"), made.select("doc_id", "toxic"))
+    new = [(1, text("mnopqrst", ["zurrelucho"] * 3), True), (2, text("mnopqrst", []), False)]
+    judged = toxicity.add_severity(made.select("doc_id", "text", F.col("toxic").alias("label")).union(
+        spark.createDataFrame(new, "doc_id long, text string, label boolean")
+        .withColumn("label", F.col("label").cast("int"))), model).collect()
+    assert all(r.toxic == bool(r.label) for r in judged)
+
+
 def test_digests_tell_edited_from_unrelated():
     rng = random.Random(3)
     words = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(500)]
