@@ -7,14 +7,17 @@ element that arrives first. An element stops as soon as its next arrival is
 later than the latest first arrival, so most elements send one or two. Two
 signatures agree in a place with the texts' probability Jaccard similarity.
 
-Steps, each linear in the number of documents:
+Steps:
 
 1. equal texts are one node, known by a hash of the text;
 2. signatures are cut into bands; nodes that share a band are candidates. In
    each such bucket every node is paired with one leader, another one in each
    band, so a bucket of n nodes gives n - 1 pairs and none has to fit a task;
 3. each pair's Jaccard similarity is computed exactly from the texts;
-4. classes are the connected components of the pairs that pass.
+4. where a bucket still holds several classes, its texts are joined by their
+   rarest elements, which any two similar texts share. Texts that have only a
+   template in common don't meet there, so a large group of them stays cheap;
+5. classes are the connected components of the pairs that pass.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Ids that may be broadcast, 8 bytes each; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Counters for how common elements are; elements that share one look commoner.
+COUNTERS = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.array([pow(0x100000001B3, k, 1 << 64) for k in range(SHINGLE_WORDS)], np.uint64)
 
@@ -95,8 +100,8 @@ def bands_of(text: str, bands: int = BANDS, rows: int = ROWS) -> np.ndarray | No
     return _mixed(mixed + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of nodes with a leader of a band bucket that they share.
+def led_buckets(nodes: DataFrame) -> DataFrame:
+    """``node, leader, bucket`` for each node of a band bucket but its leader.
 
     ``nodes`` has ``node`` and ``bands``. The leader is the bucket's smallest
     node by a hash that differs from band to band.
@@ -105,9 +110,11 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     turn = F.struct(F.xxhash64("node", "bucket").alias("h"), F.col("node").alias("leader"))
     leaders = (members.groupBy("bucket").agg(F.min(turn).alias("first"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", "first.leader"))
-    return (members.join(leaders, "bucket").where("node <> leader")
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-            .distinct())
+    return members.join(leaders, "bucket").where("node <> leader").select("node", "leader", "bucket")
+
+
+def _pairs(one: str, other: str) -> list:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
 def _jaccard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +137,8 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["node", "elements"])
 
 
-def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The exact Jaccard similarity of each pair ``a, b`` of nodes in ``texts``.
-
-    Only texts that stand in a pair are turned into sets and moved.
-    """
+def shingle_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, elements`` of each node in ``pairs``; other texts aren't moved."""
     spark = pairs.sparkSession
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     if pairs.count() * 2 <= BROADCAST_IDS:
@@ -142,13 +146,78 @@ def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     where = fresh_location(spark, "shingle-sets")
     (texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node long, elements binary")
      .dropDuplicates(["node"]).write.parquet(where))
-    sets = spark.read.parquet(where)
+    return spark.read.parquet(where)
+
+
+def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact Jaccard similarity of each pair ``a, b`` of nodes in ``sets``."""
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
             .select("a", "b", "x", "y")
             .mapInArrow(_jaccard, "a long, b long, similarity double"))
 
 
+def _slots(elements: np.ndarray) -> np.ndarray:
+    return (elements % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for elements in batch.column("elements").to_pylist():
+            total += np.bincount(_slots(np.frombuffer(elements, np.uint64)), minlength=COUNTERS)
+    slots = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+
+def rare_element_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a < b`` of nodes with different ``root``, among them every one
+    whose Jaccard similarity is at least ``similarity``.
+
+    ``sets`` has ``node, root, elements``. With all elements in one order, the
+    first that two similar sets share comes so early in both that enough others
+    can follow: within the first ``1 - s`` of the larger set and the first
+    ``1 - 2s / (1 + s)`` of the smaller. The order has rare elements first.
+    """
+    counts = np.zeros(COUNTERS, np.int64)
+    found = sets.select("elements").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot")
+    found = found.agg(F.sum("n").alias("n")).toArrow()
+    counts[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+
+    def early(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, root, held in zip(*(batch.column(c).to_pylist()
+                                          for c in ("node", "root", "elements"))):
+                elements = np.frombuffer(held, np.uint64)
+                n, common = len(elements), counts[_slots(elements)]
+                # Rounding must not shorten a prefix.
+                as_larger = n - int(np.ceil(similarity * n - 1e-6)) + 1
+                as_smaller = n - int(np.ceil(2 * similarity / (1 + similarity) * n - 1e-6)) + 1
+                first = np.lexsort((elements, common))[:as_larger]
+                place = np.arange(len(first))
+                shared = common[first] > 1
+                first, place = first[shared], place[shared]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), node)), pa.array(np.full(len(first), root)),
+                     pa.array(np.full(len(first), n)), pa.array(elements[first].view(np.int64)),
+                     pa.array(place < as_smaller)], names=["node", "root", "n", "element", "small"])
+
+    spark = sets.sparkSession
+    where = fresh_location(spark, "rare-elements")
+    (sets.mapInArrow(early, "node long, root long, n long, element long, small boolean")
+     .write.parquet(where))
+    entries = spark.read.parquet(where)
+    # Of two nodes with different roots, one at least isn't in the element's largest class.
+    largest = (entries.groupBy("element", "root").agg(F.count("*").alias("n")).groupBy("element")
+               .agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots"))
+               .where("roots > 1").select("element", F.col("top.root").alias("top")))
+    x = entries.join(largest, "element").where("root <> top").alias("x")
+    return (x.join(entries.alias("y"), "element").where("x.root <> y.root").where(
+        f"(y.small and y.n <= x.n and y.n >= {similarity} * x.n - 1e-6)"
+        f" or (x.small and x.n <= y.n and x.n >= {similarity} * y.n - 1e-6)")
+        .select(*_pairs("x.node", "y.node")).distinct())
+
+
 def text_node(text: str = "text"):
     """The node of a text: equal texts, and only they, share it."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
@@ -180,15 +249,29 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     signed = spark.read.parquet(where)
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("first_id"),
                                        F.any_value("bands").alias("bands"))
-    where = fresh_location(spark, "pairs")
-    candidate_pairs(nodes).write.parquet(where)
-    pairs = spark.read.parquet(where)
-    where = fresh_location(spark, "similar")
-    (similarities(pairs, named.select("node", "text")).where(F.col("similarity") >= similarity)
-     .write.parquet(where))
-    similar = spark.read.parquet(where)
-
+    where = fresh_location(spark, "buckets")
+    led_buckets(nodes).write.parquet(where)
+    led = spark.read.parquet(where)
+    pairs = led.select(*_pairs("node", "leader")).distinct()
+    sets = shingle_sets(pairs, named.select("node", "text"))
+
+    def keep_similar(pairs: DataFrame) -> DataFrame:
+        where = fresh_location(spark, "similar")
+        similarities(pairs, sets).where(F.col("similarity") >= similarity).write.parquet(where)
+        return spark.read.parquet(where)
+
+    similar = keep_similar(pairs)
     roots = components(similar)
+    rooted = led.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = (rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low <> high").select("bucket"))
+    where = fresh_location(spark, "unsettled")
+    (rooted.join(several, "bucket", "left_semi").select("node", "root").distinct()
+     .join(sets, "node").write.parquet(where))
+    unsettled = spark.read.parquet(where)
+    if not unsettled.isEmpty():
+        similar = similar.union(keep_similar(rare_element_pairs(unsettled, similarity))).distinct()
+        roots = components(similar)
     links = (similar.select(F.explode(F.array("a", "b")).alias("node"))
              .groupBy("node").agg(F.count("*").alias("links")))
     members = (signed.groupBy("node").agg(F.min("doc_id").alias("first_id"))

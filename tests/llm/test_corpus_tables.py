@@ -48,6 +48,34 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dup.near_duplicates(made.limit(0)).count() == 0
 
 
+def test_near_duplicates_within_a_template(spark):
+    # 400 texts from one template, about 0.74 alike; two by two they share two
+    # of their six changes and are over 0.8 alike.
+    rng = random.Random(12)
+    template, rows = _text(rng, 400).split(), []
+    for pair in range(200):
+        places = rng.sample(range(5, 395, 6), 10)
+        for own in (places[2:6], places[6:]):
+            words = list(template)
+            for k in places[:2]:
+                words[k] = f"pair{pair}"
+            for k in own:
+                words[k] = f"own{len(rows)}"
+            rows.append(" ".join(words))
+    sets = [set(near_dup.shingles(t).tolist()) for t in rows]
+    root = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert len(set(root)) > 100
+    made = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dup.near_duplicates(made).collect()}
+    wrong = sum(found[i] != r for i, r in enumerate(root))
+    assert not wrong
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     got = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
