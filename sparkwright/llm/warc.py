@@ -6,10 +6,12 @@ the whole payload's digest and nobody has to put a large payload together.
 In the archive a chunk is a WARC segment: the first is the record itself, the
 others are continuation records.
 
-Files are written and read by Spark's text source with the archive's own
-record boundary as line separator. Chunks end early where a payload contains
-that boundary, so every line is exactly one record, files can be split, and
-they may lie in any store.
+Files are written and read by Spark's text source with the version line that
+starts each record as line separator. Chunks end early where a payload contains
+the version, so every line is exactly one record, files can be split, and they
+may lie in any store. The blank lines before a version line aren't part of the
+separator: after a payload that ends in a line break, the reader would miss a
+separator that starts with one if its buffer ended there.
 """
 
 from __future__ import annotations
@@ -27,15 +29,15 @@ CHUNK_BYTES = 1 << 20
 #: Revisits that may be broadcast, about 100 bytes each; more take a shuffle.
 BROADCAST_REVISITS = 500_000
 VERSION = "WARC/1.1\r\n"
-BOUNDARY = "\r\n\r\n" + VERSION
-_INSIDE = BOUNDARY.encode()
+#: Neither in a chunk nor at its end, where the record's own line break follows.
+_INSIDE = VERSION.strip().encode()
 CHUNKS = ("page_id long, url string, record string, chunk int, data binary, last boolean, "
           "bytes long, digest string")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def cut(payload: bytes, size: int = CHUNK_BYTES) -> Iterator[memoryview]:
-    """Pieces of at most ``size`` bytes, none of which holds a record boundary."""
+    """Pieces of at most ``size`` bytes, none of which holds a record's version."""
     view, start = memoryview(payload), 0
     while True:
         stop = min(start + size, len(payload))
@@ -117,8 +119,10 @@ def revisits(chunks: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def _field(name: str, value: Column) -> Column:
-    """A header line; none where the value is null. Line breaks become blanks."""
+    """A header line; none where the value is null. Line breaks become blanks.
+    A value that ends like a version line gets a blank, which reading takes off."""
     clean = F.regexp_replace(value.cast("string"), "[\\r\\n]+", " ")
+    clean = F.regexp_replace(clean, r"(WARC/1\.1 *)\z", "$1 ")
     return F.coalesce(F.concat(F.lit(f"{name}: "), clean, F.lit("\r\n")), F.lit(""))
 
 
@@ -177,11 +181,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     ``intact`` tells whether the bytes have the length and digest that the
     record states.
     """
-    lines = spark.read.option("lineSep", BOUNDARY).text(path).where("value <> ''")
+    lines = spark.read.option("lineSep", VERSION).text(path).where("value <> ''")
     parts = lines.select(F.substring_index("value", "\r\n\r\n", 1).alias("head"),
                          F.col("value").cast("binary").alias("raw"))
-    field = lambda name: F.nullif(F.regexp_extract(
-        "head", f"(?m)^{name}: (.*?)\r?$", 1), F.lit(""))
+    field = lambda name: F.nullif(F.regexp_replace(F.regexp_extract(
+        "head", f"(?m)^{name}: (.*?)\r?$", 1), r"(WARC/1\.1 *) \z", "$1"), F.lit(""))
     data = F.expr("substring(raw, octet_length(head) + 5, int(size))")
     return (parts.withColumn("size", field("Content-Length").cast("int"))
             .select(F.regexp_extract(F.coalesce(field("WARC-Segment-Origin-ID"),

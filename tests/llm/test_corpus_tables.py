@@ -178,6 +178,22 @@ def test_archive_round_trip(spark):
     assert b"".join(bytes(p.data) for p in parts) == b"x" * 2500 and len(parts) == 3
 
 
+def test_archive_keeps_records_wherever_the_read_buffer_ends(spark):
+    # Made-up pages; addresses and payloads that look like the start of a record, too.
+    rows = [(i, f"u{'x' * (i % 61)}", "same\r\n") for i in range(300)]
+    rows += [(300, "http://a/WARC/1.1", "about WARC/1.1"), (301, "WARC/1.1 ", "WARC/1.1\r\n" * 3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    chunks, path = warc.payload_chunks(pages), fresh_location(spark, "warc-buffer-test")
+    warc.write_archive(chunks, warc.revisits(chunks), path, "2026-01-01T00:00:00Z")
+    spark.conf.set("io.file.buffer.size", "61")
+    try:
+        got = warc.summarise(warc.read_archive(spark, path)).collect()
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    assert sorted((r.page_id, r.url) for r in got) == [(i, u) for i, u, _ in rows]
+    assert all(r.intact for r in got)
+
+
 def test_main_text_of_unseen_pages(spark):
     model, right, blocks = main_text.default_model(), 0, 0
     for page in page_examples.labelled_pages(100, seed=9):
