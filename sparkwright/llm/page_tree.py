@@ -12,6 +12,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("head script style noscript template title svg iframe object select textarea "
                    "button datalist canvas audio video math".split())
+#: What can stand in a head: elements with content, and tags that open nothing there.
+HEAD_PARTS = frozenset("noframes noscript script style template title".split())
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open element of the first kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -54,13 +57,12 @@ class _Reader(HTMLParser):
         self.nodes.append(node)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_head(tag)
         if self.hidden:
-            if tag == self.hidden[0] and tag not in EMPTY:
+            inner = HEAD_PARTS if self.hidden[-1] == "head" else self.hidden[-1:]
+            if tag in inner:
                 self.hidden.append(tag)
-            elif tag == "body" and self.hidden[0] == "head":
-                self.hidden = []
-            if self.hidden:
-                return
+            return
         if tag in HIDDEN:
             self.hidden = [tag]
             return
@@ -84,11 +86,22 @@ class _Reader(HTMLParser):
         self.open.append(len(self.nodes) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # only these can close themselves
+            self.end_head(tag)
+        else:
+            self.handle_starttag(tag, attrs)
+
+    def end_head(self, tag: str) -> None:
+        """End an open head before an element that can't stand in it."""
+        if self.hidden[:1] == ["head"] and (tag == "body" or (
+                len(self.hidden) == 1 and tag not in HEAD_PARTS | HEAD_TAGS)):
+            self.hidden = []
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag == self.hidden[-1]:
+            if tag == self.hidden[0] == "head":
+                self.hidden = []
+            elif tag == self.hidden[-1]:
                 self.hidden.pop()
             return
         if tag == "a":
@@ -102,6 +115,8 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head("#text")
         if not self.hidden:
             self.parts.append(data)
             if self.in_link:

@@ -194,6 +194,16 @@ def test_archive_keeps_records_wherever_the_read_buffer_ends(spark):
     assert all(r.intact for r in got)
 
 
+@pytest.mark.parametrize("html", [
+    "<body><svg width=1 /><p>One</p><math/><p>Two</p></body>",
+    "<head><title>T <b>t</b></title><noscript><img src=x></noscript><meta name=a><p>One</p><p>Two",
+    "<html><head><title>T</title><svg/>One<p>Two",
+    "<head><title>T</title>\nOne<p>Two",
+    "<head><title>T</head><body><svg><svg/><g/>no</svg><p>One<p>Two"])
+def test_text_after_self_closed_elements_and_open_heads(html):
+    assert [n.text for n in page_tree.read_tree(html) if n.tag == "#text"] == ["One", "Two"]
+
+
 def test_main_text_of_unseen_pages(spark):
     model, right, blocks = main_text.default_model(), 0, 0
     for page in page_examples.labelled_pages(100, seed=9):
