@@ -46,3 +46,15 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str,
 def texts_of(table: pa.Table, column: str) -> list[str]:
     """The column as Python strings; null is the empty text."""
     return [t or "" for t in table.column(column).to_pylist()]
+
+
+def text_windows(text: bytes, max_bytes: int = 1 << 20) -> Iterator[bytes]:
+    """A text in stretches that end at a blank or a line feed, so that no word
+    is cut. A longer word makes a longer stretch."""
+    start = 0
+    while start < len(text):
+        near = start + max_bytes
+        stops = [p for p in (text.find(b" ", near), text.find(b"\n", near)) if p >= 0]
+        stop = min(stops, default=len(text))
+        yield text[start:stop]
+        start = stop

@@ -11,8 +11,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import (byte_bpe, digests, lm_scores, main_text, near_dup, neighbours,
-                             packing, quality_rules, token_rollups, toxicity, warc)
+from sparkwright.llm import (byte_bpe, digests, fill_in_middle, lm_scores, main_text, near_dup,
+                             neighbours, packing, quality_rules, ranked_search, simhash,
+                             token_rollups, toxicity, warc)
 from sparkwright.llm.vocab_files import default_tokenizer_dir, read_vocab_file
 from sparkwright.session import fresh_location
 from sparkwright.sources.tables import table_path
@@ -121,3 +122,21 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return byte_bpe.decode_column(coded, tokens).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def linked_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's 64-bit fingerprint and the group that it is linked with."""
+    return simhash.linked_documents(_read(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find leaked ones."""
+    return ranked_search.search(_read(spark, root, "benchmark"), _read(spark, root, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut and rearranged for infilling, and put back again."""
+    rearranged = fill_in_middle.rearrange(_read(spark, root, "documents"))
+    return fill_in_middle.restore(rearranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.col("text_sha256").alias("restored_sha256"))
