@@ -12,11 +12,12 @@ linked. Comparing all pairs isn't possible, so fingerprints are embedded:
    to all grid points around its two vectors and linked ones meet;
 3. what meets at a grid point is compared exactly.
 
-A grid point that holds more than ``CROWD`` fingerprints isn't compared: its
-pairs would grow with the square of its size. Its fingerprints are sent to
-all 64-bit values within ``distance / 2`` bits instead. Two fingerprints share
-such a value if, and only if, they are linked, so nothing is left to compare
-and a crowd of near copies costs no more for each of them than a small group.
+Up to ``CROWD`` fingerprints at a grid point are compared, each until it is
+reached, so a group of near copies gives a link for each and not one for each
+pair. The members of a larger crowd are sent to all 64-bit values within
+``distance / 2`` bits instead. Two fingerprints share such a value if, and only
+if, they are linked, so nothing is left to compare and the cost of each doesn't
+grow with the crowd.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ HASH_SEED = 42
 DISTANCE = 4
 #: Bits whose set ones are counted together.
 SEGMENT_BITS = 2
-#: Fingerprints at a grid point that are compared with each other.
-CROWD = 32
+#: Up to so many fingerprints at a grid point are all compared at once.
+FEW = 32
+#: Up to so many are compared until each is reached from another.
+CROWD = 4096
 _HALF, _SEGMENTS = 32, 32 // SEGMENT_BITS
 _BITS = np.array([[v >> b & 1 for b in range(8)] for v in range(256)])
 
@@ -119,8 +122,8 @@ def _place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare what lies at the same point. Rows come sorted by point; of one
-    that goes on in the next batch no more than ``CROWD + 1`` rows are held.
+    """Compare what lies at the same point. Rows come sorted by point; those of
+    the last one wait for the next batch, but never many more than ``CROWD``.
 
     Linked fingerprints are returned as ``a, b``, those of a crowd without b.
     """
@@ -130,27 +133,52 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         points = np.concatenate([held_points, batch.column("point").to_numpy()])
         prints = np.concatenate([held_prints, batch.column("print").to_numpy().view(np.uint64)])
-        yield _links(points, prints)
         last = points == points[-1]
+        done = ~last | (np.count_nonzero(last) > CROWD)
+        yield _links(points[done], prints[done])
         held_points, held_prints = points[last][-CROWD - 1:], prints[last][-CROWD - 1:]
+    yield _links(held_points, held_prints)
 
 
 def _links(points: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-    first = np.flatnonzero(np.append(True, points[1:] != points[:-1]))
+    """Enough links to connect each point's fingerprints as all links would."""
+    first = np.flatnonzero(np.diff(points, prepend=points[:1] - 1))
     size = np.diff(np.append(first, len(points)))
-    crowd = np.repeat(size > CROWD, size)
-    alone = np.unique(prints[crowd])
-    found = [(alone, alone)]
-    points, prints = points[~crowd], prints[~crowd]
-    for apart in range(1, CROWD):
+    each = np.repeat(size, size)
+    crowd = prints[each > CROWD]
+    found = [(crowd, crowd)]
+    for start, n in zip(first, size):
+        if FEW < n <= CROWD:
+            found += _spanning(prints[start:start + n])
+    few = each <= min(FEW, CROWD)
+    points, prints = points[few], prints[few]
+    for apart in range(1, FEW):
         same = np.flatnonzero(points[apart:] == points[:-apart])
         if not len(same):
             break
         a, b = prints[same], prints[same + apart]
         near = np.bitwise_count(a ^ b) <= DISTANCE
-        found.append((np.minimum(a, b)[near], np.maximum(a, b)[near]))
-    a, b = (np.concatenate(x).view(np.int64) for x in zip(*found))
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, mask=a == b)], names=["a", "b"])
+        found.append((a[near], b[near]))
+    a, b = (np.concatenate(x) for x in zip(*found))
+    low, high = np.minimum(a, b).view(np.int64), np.maximum(a, b).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(low), pa.array(high, mask=low == high)],
+                                      names=["a", "b"])
+
+
+def _spanning(left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Fewer links than fingerprints: each is reached once, from one before it."""
+    found, reached = [], []
+    while len(left):
+        if reached:
+            own = reached.pop()
+        else:
+            own, left = left[0], left[1:]
+        near = np.bitwise_count(left ^ own) <= DISTANCE
+        if near.any():
+            new, left = left[near], left[~near]
+            found.append((np.full(len(new), own), new))
+            reached += list(new)
+    return found
 
 
 def _masks() -> list[int]:

@@ -65,7 +65,7 @@ def test_long_texts_are_hashed_alike_in_stretches(monkeypatch):
     assert simhash.fingerprint(text) == whole == _plain_print(text.decode())
 
 
-@pytest.mark.parametrize("crowd", [2, 5, 32])
+@pytest.mark.parametrize("crowd", [2, 40, 4096])
 def test_crowds_of_fingerprints_keep_their_components(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "CROWD", crowd)
     rng = random.Random(crowd)
@@ -84,7 +84,7 @@ def test_crowds_of_fingerprints_keep_their_components(spark, monkeypatch, crowd)
     met = pa.Table.from_batches(simhash._meet(table.to_batches(max_chunksize=97))).to_pylist()
     links = [(r["a"], r["b"]) for r in met if r["b"] is not None]
     crowded = sorted({r["a"] for r in met if r["b"] is None})
-    assert crowded or crowd > 5
+    assert bool(crowded) == (crowd < 4096)
     frame = spark.createDataFrame([(a,) for a in crowded], "a long")
     links += [(r.a, r.b) for r in simhash.crowd_links(frame).collect()]
     number = {p: i for i, p in enumerate(signed)}
