@@ -25,12 +25,11 @@ from pyspark.sql import types as T
 from sparkwright.llm.blocks import text_blocks, texts_of
 from sparkwright.llm.merge_replay import MergeTable, replay
 from sparkwright.llm.vocab_files import read_vocab_file
+from sparkwright.llm.word_memory import WordMemory
 
 #: The split pattern that belongs to the public rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-#: Distinct words whose ids a task keeps; beyond it the memory starts anew.
-KEPT_WORDS = 600_000
 #: White space that can stand before a blank; then a cut there needs the pattern.
 _BEFORE_BLANK = [c + " " for c in (
     "\t\n\v\f\r \x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
@@ -57,8 +56,8 @@ class ByteBpe:
         self._whole = {t: np.array([i], "<u4").tobytes() for t, i in ids.items()}
         self._find = regex.compile(pattern).findall
         #: Ids of a word with the blank before it, and of a piece as it stands.
-        self._after_blank: dict[str, bytes] = {}
-        self._plain: dict[str, bytes] = {}
+        self._after_blank = WordMemory(lambda words: self._learn([" " + w for w in words]))
+        self._plain = WordMemory(self._learn)
 
     def _learn(self, units: list[str]) -> list[bytes]:
         """The ids of each unit, all merged in one replay."""
@@ -93,25 +92,19 @@ class ByteBpe:
         match, so such texts are cut at blanks and looked up word by word; the
         few with runs of white space go through the pattern.
         """
-        if len(self._after_blank) + len(self._plain) > KEPT_WORDS:
-            self._after_blank, self._plain = {}, {}
-        blank, plain = self._after_blank, self._plain
         cut: list[tuple[bool, list[str]]] = []
-        new_blank: set[str] = set()
-        new_plain: set[str] = set()
+        after_blank: set[str] = set()
+        as_it_stands: set[str] = set()
         for text in texts:
             simple = not any(s in text for s in _BEFORE_BLANK)
             words = text.split(" ") if simple else self._find(text)
             cut.append((simple, words))
             if simple:
-                new_plain.add(words[0])
-                new_blank.update(words[1:])
+                as_it_stands.add(words[0])
+                after_blank.update(words[1:])
             else:
-                new_plain.update(words)
-        missing = [w for w in new_blank if w not in blank]
-        blank.update(zip(missing, self._learn([" " + w for w in missing])))
-        missing = [w for w in new_plain if w not in plain]
-        plain.update(zip(missing, self._learn(missing)))
+                as_it_stands.update(words)
+        blank, plain = self._after_blank.values(after_blank), self._plain.values(as_it_stands)
         out = []
         for simple, words in cut:
             if simple:
@@ -128,21 +121,30 @@ def _coder(tokens: tuple[bytes, ...], pattern: str) -> ByteBpe:
 
 
 def encode_column(df: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "ids",
-                  pattern: str = SPLIT_PATTERN) -> DataFrame:
+                  pattern: str = SPLIT_PATTERN, decoded: str | None = None) -> DataFrame:
     """Add binary column ``ids``: the token ids of ``text`` (null: empty).
 
     Special tokens' strings are ordinary text. Rows stay where they are and
     nothing is shuffled. An existing column named ``ids`` is replaced.
+    ``decoded`` names a further column with the bytes that the ids spell, made
+    in the same pass.
     """
     known = tuple(tokens)
+    schema = _schema_with(df, ids)
+    if decoded:
+        schema = T.StructType([*(f for f in schema.fields if f.name != decoded),
+                               T.StructField(decoded, T.BinaryType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(known, pattern)
+        coder, spelled = _coder(known, pattern), np.array(known, object)
         for block in text_blocks(iter(batches), text):
-            got = pa.array(coder.encode(texts_of(block, text)), pa.binary())
-            yield from _with_column(block, ids, got)
+            got = coder.encode(texts_of(block, text))
+            done = _with_column(block, ids, pa.array(got, pa.binary()))
+            if decoded:
+                done = _with_column(done, decoded, _spell(spelled, got))
+            yield from done.combine_chunks().to_batches()
 
-    return df.mapInArrow(run, _schema_with(df, ids))
+    return df.mapInArrow(run, schema)
 
 
 def decode_column(df: DataFrame, tokens: list[bytes], ids: str = "ids",
@@ -153,19 +155,22 @@ def decode_column(df: DataFrame, tokens: list[bytes], ids: str = "ids",
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = np.array(known, object)
         for block in text_blocks(iter(batches), ids):
-            got = [b"".join(spelled[np.frombuffer(x or b"", "<u4")])
-                   for x in block.column(ids).to_pylist()]
-            yield from _with_column(block, decoded, pa.array(got, pa.binary()))
+            done = _with_column(block, decoded, _spell(spelled, block.column(ids).to_pylist()))
+            yield from done.combine_chunks().to_batches()
 
     return df.mapInArrow(run, _schema_with(df, decoded))
 
 
+def _spell(tokens: np.ndarray, ids: list[bytes | None]) -> pa.Array:
+    return pa.array([b"".join(tokens[np.frombuffer(x or b"", "<u4")]) for x in ids], pa.binary())
+
+
 def _schema_with(df: DataFrame, name: str) -> T.StructType:
     kept = [f for f in df.schema.fields if f.name != name]
     return T.StructType([*kept, T.StructField(name, T.BinaryType())])
 
 
-def _with_column(block: pa.Table, name: str, values: pa.Array) -> list[pa.RecordBatch]:
+def _with_column(block: pa.Table, name: str, values: pa.Array) -> pa.Table:
     if name in block.column_names:
         block = block.drop_columns([name])
-    return block.append_column(name, values).combine_chunks().to_batches()
+    return block.append_column(name, values)

@@ -5,8 +5,8 @@ corpus repeats are cheap. The trie is never in one place:
 
 1. tasks read the texts in blocks and store, in the shared folder, each
    block's texts, distinct words and distinct n-grams with training counts;
-2. counts of words and n-grams are summed over all blocks;
-3. n-grams are scored where those with the same nearest bytes meet;
+2. counts of words are summed over all blocks;
+3. n-grams are counted and scored where those with the same nearest bytes meet;
 4. each block gets the counts and scores of its own words and n-grams back,
    and adds them up along its texts.
 
@@ -30,9 +30,11 @@ from sparkwright.llm import ppm
 from sparkwright.llm.blocks import text_blocks, texts_of
 from sparkwright.session import fresh_location
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 #: Symbols whose n-grams are in memory together.
-WINDOW = 2 << 20
+WINDOW = 1 << 20
+#: Rows of n-grams that are scored together, unless more share the nearest bytes.
+SCORED_ROWS = 500_000
 STORED = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("learnt", pa.bool_()),
                     ("spelled", pa.binary()), ("word", pa.binary()), ("gram", pa.int64()),
                     ("n", pa.int64())])
@@ -101,26 +103,42 @@ def _stored(block: int, **values) -> pa.RecordBatch:
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
-    """``gram, log_p`` for rows ``gram, n`` that may repeat a gram."""
-    total = grams.groupBy("gram").agg(F.sum("n").alias("n"))
-    where = fresh_location(grams.sparkSession, "ngrams")
-    total.write.option("compression", "zstd").parquet(where)
-    total = grams.sparkSession.read.parquet(where)
+    """``at, gram, log_p`` for each row ``block, gram, n``. Grams are scored by
+    their counts in all blocks; they are shuffled once and go straight back."""
     cut = 8 * (ppm.ORDER - ppm.LOW_ORDER + 1)
     short = F.shiftleft(F.shiftright("gram", cut), 8).bitwiseOR(F.col("gram").bitwiseAND(F.lit(255)))
-    rows = total.where("n > 0").groupBy(short.alias("g")).agg(F.sum("n").alias("n")).toArrow()
+    rows = grams.where("n > 0").groupBy(short.alias("g")).agg(F.sum("n").alias("n")).toArrow()
     low = ppm.low_levels(rows.column("g").to_numpy(), rows.column("n").to_numpy())
+    shift = 8 * (ppm.ORDER - ppm.LOW_ORDER)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held:
-            table = pa.Table.from_batches(held)
-            own = table.column("gram").to_numpy()
-            costs = ppm.log_probabilities(own, table.column("n").to_numpy(), low)
-            yield from pa.table({"gram": own, "log_p": costs.astype(np.float32)}).to_batches(max_chunksize=100_000)
+    def price(held: pa.Table) -> Iterator[pa.RecordBatch]:
+        gram = held.column("gram").to_numpy()
+        first = np.flatnonzero(np.diff(gram, prepend=-1))
+        counts = np.add.reduceat(held.column("n").to_numpy(), first)
+        log_p = ppm.log_probabilities(gram[first], counts, low).astype(np.float32)
+        times = np.diff(np.append(first, len(gram)))
+        yield from pa.table({"at": held.column("block"), "gram": gram,
+                             "log_p": np.repeat(log_p, times)}).to_batches(max_chunksize=100_000)
 
-    near = F.shiftright("gram", 8 * (ppm.ORDER - ppm.LOW_ORDER))
-    return total.repartition(near).mapInArrow(score, "gram long, log_p float")
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted; those of the last nearest bytes wait for the rest."""
+        held, size, enough = [], 0, SCORED_ROWS
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= enough:
+                table = pa.Table.from_batches(held)
+                near = table.column("gram").to_numpy() >> shift
+                whole = int(np.searchsorted(near, near[-1]))
+                if whole:
+                    yield from price(table.slice(0, whole))
+                held, size = table.slice(whole).to_batches(), size - whole
+                enough = max(SCORED_ROWS, 2 * size)
+        if size:
+            yield from price(pa.Table.from_batches(held))
+
+    return (grams.select("block", "gram", "n").repartition(F.shiftright("gram", shift))
+            .sortWithinPartitions("gram").mapInArrow(score, "at long, gram long, log_p float"))
 
 
 def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id",
@@ -155,9 +173,8 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id",
     counted = words.drop("n").join(lexicon, "word").select(
         F.col("block").alias("at"), "word", F.col("c").alias("number"),
         F.lit(None).cast("float").alias("log_p"))
-    priced = grams.drop("n").join(gram_scores(grams.select("gram", "n")), "gram").select(
-        F.col("block").alias("at"), F.lit(None).cast("binary").alias("word"),
-        F.col("gram").alias("number"), "log_p")
+    priced = gram_scores(grams).select(
+        "at", F.lit(None).cast("binary").alias("word"), F.col("gram").alias("number"), "log_p")
 
     def add_up(key: tuple, texts: pa.Table, prices: pa.Table) -> pa.Table:
         of_words = prices.filter(prices.column("word").is_valid())
@@ -171,8 +188,9 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id",
         counts = [np.array([count_of[w] for w in _tokens(t)]) for t in spelled]
         score = np.zeros(len(spelled))
         for text, own in _windows(spelled):
-            costs = log_p[np.searchsorted(known_grams, own)]
-            score[text[0]:text[-1] + 1] += np.bincount(text - text[0], costs)
+            order = np.argsort(own)  # looking up in order is much faster
+            costs = log_p[np.searchsorted(known_grams, own[order])]
+            score[text[0]:text[-1] + 1] += np.bincount(text[order] - text[0], costs)
         return pa.table({
             "doc_id": texts.column("doc_id"),
             "held_out": pa.array([not x for x in texts.column("learnt").to_pylist()]),

@@ -14,23 +14,28 @@ group is packed by itself and loses less than a few sequences in thousands.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from sparkwright.llm.blocks import text_blocks, texts_of
+from sparkwright.llm.word_memory import WordMemory
 from sparkwright.session import fresh_location
 
 #: Pieces that are packed together, on average.
 GROUP_PIECES = 16_384
-#: Distinct words whose ids a task keeps; beyond it the memory starts anew.
-KEPT_WORDS = 600_000
+#: Byte-level vocabularies write printable bytes as themselves and the others,
+#: in order, as the characters from 256 on.
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(
+    b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -38,29 +43,63 @@ class WordEncoder:
     """A tokenizer that never joins text across white space, with a memory.
 
     Texts repeat most of their words, so each distinct word is tokenised once.
+    A tokenizer that lowers its text and then cuts it by one pattern, as the
+    public word vocabularies do, spends most of its time on a word before it
+    merges anything. Words of Latin letters and marks are therefore lowered and
+    cut here, and only merged by the tokenizer's model.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._memory = WordMemory(self._learn)
+        self._cut = _pattern_of(json.loads(tokenizer_json))
+        self._merge = self._tokenizer.model.tokenize
+        self._packed = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        cut, others = self._cut, []
+        pieces: list[list[str] | None] = []
+        for word in words:
+            if cut and (word.isascii() or max(word) < "\u0250" and "\u0130" not in word) \
+                    and word.isprintable():
+                low = word.lower()
+                pieces.append([low] if low.isalpha() else cut(low))
+            else:
+                pieces.append(None)
+                others.append(word)
+        whole = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        ids = {p: self._merged(p) for p in {p for own in pieces if own for p in own}}
+        return [self._spell(next(whole).ids) if own is None else
+                ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own])
+                for own in pieces]
+
+    def _merged(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return self._spell([t.id for t in self._merge(piece)])
+
+    def _spell(self, ids: list[int]) -> bytes:
+        return b"".join([self._packed[i] for i in ids])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self._known) > KEPT_WORDS:
-            self._known = {}
-        known = self._known
         # Python splits at these four control characters, the tokenizer doesn't.
         cut = [[t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-        new = list({w for words in cut for w in words if w not in known})
-        for start in range(0, len(new), 50_000):
-            some = new[start:start + 50_000]
-            for word, got in zip(some, self._tokenizer.encode_batch_fast(
-                    some, add_special_tokens=False)):
-                known[word] = np.array(got.ids, "<u4").tobytes()
+        known = self._memory.values({w for words in cut for w in words})
         return [b"".join(map(known.__getitem__, words)) for words in cut]
 
 
+def _pattern_of(config: dict) -> Callable[[str], list[str]] | None:
+    """What cuts a lowered word into pieces, if the tokenizer does no more than
+    normalise, fold white space, lower, cut by a pattern and spell bytes."""
+    steps = [s["type"] for s in (config.get("normalizer") or {}).get("normalizers", [])]
+    cuts = (config.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"]:
+        return None
+    return regex.compile(cuts[0]["pattern"]["Regex"]).findall
+
+
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder per worker process, so words learnt in one task serve the next."""

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 
-ORDER = 5
+ORDER = 6
 #: Contexts up to this length are known everywhere: at most 2^24 n-grams.
 LOW_ORDER = 2
 #: What each symbol seen in a context gives up for those not seen there.

@@ -116,10 +116,8 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token ids and the text they spell, as digests."""
-    tokens = _byte_tokens(spark)
     docs = _read(spark, root, "documents").select("doc_id", "text")
-    coded = byte_bpe.encode_column(docs, tokens).drop("text")
-    return byte_bpe.decode_column(coded, tokens).select(
+    return byte_bpe.encode_column(docs, _byte_tokens(spark), decoded="decoded").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
