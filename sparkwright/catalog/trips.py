@@ -8,13 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwright import schemas
-from sparkwright.operators.loads import VersionedTable
 from sparkwright.plans import trips as K
-from sparkwright.session import fresh_location
+from sparkwright.session import fresh_location, table_name
 from sparkwright.sources.tables import read_table
 
 TRAFFIC_WINDOW = (dt.datetime(2026, 6, 14), dt.datetime(2026, 6, 16))
@@ -105,11 +103,9 @@ FROM bike_trips GROUP BY bikeid
 def trips_merge_by_key(spark, root):
     """Merge the export into a fresh keyed trips table, then merge it again:
     the second merge must not change the rows."""
-    table = K.trips_table(spark, fresh_location(spark, "trips_merge_by_key"))
-    trips = _trips(spark, root)
-    K.merge_trips(table, trips)
-    K.merge_trips(table, trips)
-    return K.read_trips(table)
+    location, trips = fresh_location(spark, "trips_merge_by_key"), _trips(spark, root)
+    K.merge_trips(trips, table_name(location), location)
+    return K.merge_trips(trips, table_name(location), location)
 
 
 TRIPS_MERGE_BY_KEY_SQL = """
@@ -137,9 +133,8 @@ FROM bike_trips WHERE start_time >= TIMESTAMP '2026-01-01' AND start_time < TIME
 
 def station_checked_load(spark, root):
     """Load, check and publish the stations table; return the published rows."""
-    table = VersionedTable(spark, fresh_location(spark, "station_checked_load"))
-    K.checked_station_load(table, _stations(spark, root))
-    return table.read().select(*[F.col(f.name).cast(f.dataType) for f in schemas.BIKE_STATIONS])
+    location = fresh_location(spark, "station_checked_load")
+    return K.checked_station_load(_stations(spark, root), table_name(location), location)
 
 
 STATION_CHECKED_LOAD_SQL = "SELECT * FROM bike_stations"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkwright import schemas
 from sparkwright.operators import quality
-from sparkwright.operators.loads import VersionedTable, merge_by_key, replace_partitions
+from sparkwright.operators.loads import merge_by_key, publish, replace_partitions
 from sparkwright.operators.scans import max_before
 
 
@@ -95,26 +95,17 @@ def trip_duration_facts(trips: DataFrame) -> DataFrame:
 TRIP_PARTITION = "start_month"
 
 
-def trips_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The keyed trips table, partitioned by the month a trip starts in, so
-    reloading one month's export rewrites only that month and those that hold
-    older rows of its trips."""
-    return VersionedTable(spark, path, [TRIP_PARTITION])
-
-
-def merge_trips(table: VersionedTable, batch: DataFrame) -> int:
-    """Merge a trip export into the trips table keyed by ``trip_id``; checks
-    the table has rows and a unique key in all its months before switching."""
+def merge_trips(batch: DataFrame, table: str, location: str) -> DataFrame:
+    """Merge a trip export into the catalogue table ``table``, keyed by
+    ``trip_id`` and partitioned by the month a trip starts in. Before readers see
+    the merge, the table must have rows and no trip twice."""
     def checks(written: DataFrame) -> None:
         quality.assert_passed(quality.table_presence({"trips": written}))
         quality.assert_passed(quality.check_unique(written, "trips", ["trip_id"]))
     rows = batch.select(*schemas.BIKE_TRIPS.fieldNames()) \
-        .withColumn(TRIP_PARTITION, F.date_format("start_time", "yyyy-MM"))
-    return merge_by_key(table, rows, ["trip_id"], checks=checks)
-
-
-def read_trips(table: VersionedTable) -> DataFrame:
-    return table.read().select(*schemas.BIKE_TRIPS.fieldNames())
+        .withColumn(TRIP_PARTITION, F.coalesce(F.date_format("start_time", "yyyy-MM"), F.lit("none")))
+    merged = merge_by_key(rows, table, location, ["trip_id"], TRIP_PARTITION, checks)
+    return merged.select(*schemas.BIKE_TRIPS.fieldNames())
 
 
 def months_between(first: str, last: str) -> list[tuple[int, int]]:
@@ -161,12 +152,11 @@ def backfill_months(spark: SparkSession,
         run, last = run + 1, []
     done = {(r.year, r.month) for r in last}
     todo = [ym for ym in months if ym not in done]
-    replace_partitions(load(todo), table, ["year", "month"])
-    # Row counts of the partitions just written come from file footers.
-    written = spark.read.parquet(table).filter(_month_code().isin(*[y * 100 + m for y, m in todo]))
-    counts = {(r.year, r.month): r.n for r in
-              written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()}
-    loaded = [ym for ym in todo if counts.get(ym, 0) > 0]
+    rows = load(todo)
+    # Counted in the load itself: an older load's rows may still be in the table.
+    filled = {(r.year, r.month) for r in rows.select("year", "month").distinct().collect()}
+    replace_partitions(rows, table, ["year", "month"])
+    loaded = [ym for ym in todo if ym in filled]
     empty = [ym for ym in todo if ym not in loaded]
     if loaded:
         spark.createDataFrame([(run, asked, *ym, not empty) for ym in loaded], LEDGER) \
@@ -192,13 +182,13 @@ def _month_code() -> Column:
     return F.col("year") * 100 + F.col("month")
 
 
-def checked_station_load(table: VersionedTable, stations: DataFrame) -> int:
-    """Load stations into a new version, check rows are present and id and
-    name are non-null, and publish only then; raises on failure."""
+def checked_station_load(stations: DataFrame, table: str, location: str) -> DataFrame:
+    """Load stations into a new folder, check that rows are present and that id
+    and name are filled, and publish only then; raises on failure."""
     def checks(written: DataFrame) -> None:
         quality.assert_passed(quality.table_presence({"stations": written}))
         quality.assert_passed(quality.check_not_null(written, "stations", ["id", "name"]))
-    return table.publish(stations.select(*schemas.BIKE_STATIONS.fieldNames()), checks)
+    return publish(stations.select(*schemas.BIKE_STATIONS.fieldNames()), table, location, checks)
 
 
 def station_daily_balance(trips: DataFrame) -> DataFrame:

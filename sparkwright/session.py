@@ -70,3 +70,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/sparkwright/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_name(location: str) -> str:
+    """The catalogue name of a table that a run keeps at ``location``."""
+    return location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")

@@ -5,28 +5,27 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwright.operators.loads import (VersionedTable, insert_ignore, merge_by_key,
-                                         stamp_updates, upsert_columns, upsert_last_wins)
+from sparkwright.operators.loads import (insert_ignore, merge_by_key, publish, stamp_updates,
+                                         upsert_columns, upsert_last_wins)
 from sparkwright.operators.quality import CheckFailed
 from sparkwright.plans import trips as K
-from sparkwright.session import fresh_location
+from sparkwright.session import fresh_location, table_name
 
 ALBUMS = "year int, artist string, album string, city string"
 
 
 def test_upsert_last_wins_by_year_keeps_three_rows(spark):
-    rows = [(1970, "The Beatles", "Let it Be", "Liverpool"),
-            (1965, "The Beatles", "Rubber Soul", "Oxford"),
-            (1965, "The Who", "My Generation", "London"),
-            (1966, "The Monkees", "The Monkees", "Los Angeles"),
-            (1970, "The Carpenters", "Close To You", "San Diego")]
+    # Made-up albums.
+    rows = [(1981, "Ana Ruiz", "Harbour", "Porto"), (1984, "Ana Ruiz", "Night Trains", "Lyon"),
+            (1984, "Brick Lane", "Scaffold", "Leeds"), (1990, "Oto Nagy", "Oto Nagy", "Pecs"),
+            (1981, "The Tall Pines", "Cones", "Oslo")]
     empty = spark.createDataFrame([], ALBUMS)
     # Insert one row at a time, as the per-row inserts of a key-value store do.
     table = empty
     for i, r in enumerate(rows):
         table = upsert_last_wins(table, spark.createDataFrame([r], ALBUMS), ["year"])
     got = {r.year: r.album for r in table.collect()}
-    assert got == {1970: "Close To You", 1965: "My Generation", 1966: "The Monkees"}
+    assert got == {1981: "Cones", 1984: "Scaffold", 1990: "Oto Nagy"}
     by_year_album = upsert_last_wins(empty, spark.createDataFrame(rows, ALBUMS), ["year", "album"])
     assert by_year_album.count() == 5
 
@@ -58,27 +57,41 @@ def test_stamp_updates_only_on_real_changes(spark):
     assert sorted(once.collect()) == sorted(again.collect())
 
 
-def test_versioned_table_keeps_previous_version_on_failed_check(spark):
-    table = VersionedTable(spark, fresh_location(spark, "versioned-test"))
-    df = spark.createDataFrame([(1, "x")], "id long, name string")
-    assert table.publish(df) == 1
+def test_a_failed_check_leaves_the_published_rows(spark):
+    location = fresh_location(spark, "publish-test")
+    name, columns = table_name(location), "id long, name string"
+    assert publish(spark.createDataFrame([(1, "x")], columns), name, location).count() == 1
 
     def fail(_):
         raise CheckFailed("made up failure for the test")
     with pytest.raises(CheckFailed):
-        table.publish(spark.createDataFrame([(2, None)], "id long, name string"), fail)
-    assert table.current_version() == 1
-    assert [r.id for r in table.read().collect()] == [1]
-
-
-def test_merge_by_key_replaces_and_is_idempotent(spark):
-    table = VersionedTable(spark, fresh_location(spark, "merge-test"))
-    a = spark.createDataFrame([(1, "old"), (2, "keep")], "trip_id long, v string")
-    merge_by_key(table, a, ["trip_id"])
-    b = spark.createDataFrame([(1, "new")], "trip_id long, v string")
-    merge_by_key(table, b, ["trip_id"])
-    merge_by_key(table, b, ["trip_id"])
-    assert {r.trip_id: r.v for r in table.read().collect()} == {1: "new", 2: "keep"}
+        publish(spark.createDataFrame([(2, None)], columns), name, location, fail)
+    assert [r.id for r in spark.table(name).collect()] == [1]
+    publish(spark.createDataFrame([(3, "y"), (4, "z")], columns), name, location)
+    assert sorted(r.id for r in spark.table(name).collect()) == [3, 4]
+
+
+def test_merge_by_key_replaces_rows_in_touched_partitions_only(spark):
+    location = fresh_location(spark, "merge-test")
+    name, columns = table_name(location), "k long, v string, m string"
+    merge = lambda rows, checks=None: merge_by_key(
+        spark.createDataFrame(rows, columns), name, location, ["k"], "m", checks)
+    merge([(1, "a", "01"), (2, "b", "02"), (3, "c", "02"), (4, "d", "03")])
+    files = lambda m: {r[0] for r in spark.table(name).where(f"m = '{m}'")
+                       .select("_metadata.file_path").distinct().collect()}
+    before = files("01")
+    for _ in range(2):  # the second time changes nothing
+        got = merge([(2, "B", "02"), (4, "D", "02"), (4, "D", "02")])
+        assert sorted(map(tuple, got.collect())) == \
+            [(1, "a", "01"), (2, "B", "02"), (3, "c", "02"), (4, "D", "02")]
+    assert files("01") == before
+
+    def fail(written):
+        assert sorted(r.k for r in written.collect()) == [1, 2, 3, 4, 5]
+        raise CheckFailed("made up failure for the test")
+    with pytest.raises(CheckFailed):
+        merge([(1, "lost", "04"), (5, "lost", "01")], fail)
+    assert sorted(r.v for r in spark.table(name).collect()) == ["B", "D", "a", "c"]
 
 
 TRIPS = ("trip_id long, start_time timestamp, end_time timestamp, bikeid int, "
@@ -122,17 +135,6 @@ def test_incremental_load_rerun_adds_nothing(spark, sf001):
     assert spark.read.parquet(f"{out}/sink").count() == first > 0
 
 
-def test_partitioned_merge_rewrites_only_touched_partitions(spark):
-    table = VersionedTable(spark, fresh_location(spark, "part-merge"), ["m"])
-    a = spark.createDataFrame([(1, "01", "a"), (2, "02", "b"), (3, "02", "c")],
-                              "k long, m string, v string")
-    merge_by_key(table, a, ["k"])
-    merge_by_key(table, spark.createDataFrame([(2, "02", "B")], "k long, m string, v string"), ["k"])
-    assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, "a"), (2, "B"), (3, "c")]
-    manifest = table._manifest(table.current_version())
-    assert manifest == {"m=01": 1, "m=02": 2}
-
-
 def test_stream_restart_resumes_without_loss_or_repeats(spark, sf001):
     from sparkwright import schemas
     from sparkwright.sources.tables import read_table
@@ -172,11 +174,22 @@ def test_backfill_order_and_reloads_do_not_change_the_table(spark):
 
 
 def test_merge_moves_a_trip_to_its_new_month(spark):
-    table = K.trips_table(spark, fresh_location(spark, "trip-moves"))
-    K.merge_trips(table, spark.createDataFrame([_trip(1, 1), _trip(2, 2), _trip(3, 3)], TRIPS))
-    K.merge_trips(table, spark.createDataFrame([_trip(1, 2)], TRIPS))
-    got = {r.trip_id: r.start_time.month for r in K.read_trips(table).collect()}
-    assert K.read_trips(table).count() == 3 and got == {1: 2, 2: 2, 3: 3}
+    location = fresh_location(spark, "trip-moves")
+    merge = lambda rows: K.merge_trips(spark.createDataFrame(rows, TRIPS), table_name(location), location)
+    merge([_trip(1, 1), _trip(2, 2), _trip(3, 3)])
+    rows = merge([_trip(1, 2)]).collect()
+    assert sorted((r.trip_id, r.start_time.month) for r in rows) == [(1, 2), (2, 2), (3, 3)]
+
+
+def test_a_month_that_is_loaded_again_without_rows_fails(spark):
+    out = fresh_location(spark, "backfill-emptied")
+    trips = spark.createDataFrame([_trip(1, 1), _trip(2, 2)], TRIPS)
+    months = [(2026, 1), (2026, 2)]
+    run = lambda rows: K.backfill_months(spark, lambda ms: K.trips_in_months(rows, ms), months,
+                                         f"{out}/t", f"{out}/l")
+    assert run(trips) == months
+    with pytest.raises(K.EmptyMonth, match="2026-02"):
+        run(trips.where("trip_id = 1"))
 
 
 def test_backfill_reloads_a_corrected_month(spark):
