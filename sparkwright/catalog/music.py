@@ -15,6 +15,12 @@ from sparkwright.session import fresh_location
 from sparkwright.sources.tables import read_table, table_path
 
 
+#: The session, the place in it and the user that lookups ask for.
+LOOKED_UP = (1, 4, 42)
+#: Midnight of 11 and 21 March 2026, where one load of the log ends and the next begins.
+LOAD_STARTS_MS = [1773187200000, 1774051200000]
+
+
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listen_events", schemas.LISTEN_EVENTS)
 
@@ -238,6 +244,30 @@ def event_query_tables(spark, root):
 EVENT_QUERY_TABLES_SQL = CONSOLIDATED_EVENTS_SQL
 
 
+def query_table_lookups(spark, root):
+    """Store the query tables and ask them about place 4 of session 1, user 42."""
+    from sparkwright.plans import query_tables
+    names = query_tables.save_query_tables(_log(spark, root),
+                                           fresh_location(spark, "query_table_lookups"))
+    return query_tables.session_lookups(spark, names, *LOOKED_UP)
+
+
+QUERY_TABLE_LOOKUPS_SQL = "WITH item AS (" + SESSION_ITEM_SQL + "), playlist AS (" \
+    + SESSION_PLAYLIST_SQL + "), listeners AS (" + SONG_LISTENERS_SQL + """),
+heard AS (SELECT * FROM item WHERE session_id = 1 AND item_in_session = 4)
+SELECT 'session_item' AS lookup, CAST(NULL AS BIGINT) AS user_id, session_id, item_in_session,
+  artist, song, length, CAST(NULL AS VARCHAR) AS first_name, CAST(NULL AS VARCHAR) AS last_name
+FROM heard
+UNION ALL
+SELECT 'session_playlist', user_id, session_id, item_in_session, artist, song, NULL, first_name,
+  last_name
+FROM playlist WHERE session_id = 1 AND user_id = 42
+UNION ALL
+SELECT 'song_listeners', user_id, NULL, NULL, NULL, song, NULL, first_name, last_name
+FROM listeners WHERE song IN (SELECT song FROM heard)
+"""
+
+
 # Star schema ------------------------------------------------------------------
 
 def song_dimension(spark, root):
@@ -587,3 +617,45 @@ SELECT p.artist, p.song, COUNT(*) FILTER (r.page = 'Thumbs Up') AS thumbs_up,
 FROM r ASOF JOIN p ON r.sessionId = p.sessionId AND r.itemInSession > p.itemInSession
 GROUP BY p.artist, p.song
 """
+
+
+def music_star_increments(spark, root):
+    """Load the log in three parts into one star; what each load did to it."""
+    from sparkwright.plans.music_increments import load_periods
+    return load_periods(spark, _log(spark, root), _catalog(spark, root),
+                        fresh_location(spark, "music_star_increments"), LOAD_STARTS_MS)
+
+
+MUSIC_STAR_INCREMENTS_SQL = """
+WITH p AS (
+  SELECT *, 1 + CAST(ts >= 1773187200000 AS INT) + CAST(ts >= 1774051200000 AS INT) AS load_no
+  FROM listen_events WHERE page = 'NextSong'),
+l AS (SELECT CAST(unnest([1, 2, 3]) AS INT) AS load_no),
+u AS (
+  SELECT userId, load_no, arg_max(level, (ts, sessionId, itemInSession)) AS level
+  FROM p GROUP BY ALL),
+steps AS (
+  SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY load_no) AS old_level,
+    row_number() OVER (PARTITION BY userId ORDER BY load_no) = 1 AS is_new
+  FROM u),
+added AS (
+  SELECT load_no, 'songplays' AS table_name, COUNT(*) AS inserted, 0 AS changed FROM p GROUP BY 1
+  UNION ALL
+  SELECT load_no, 'users', COUNT(*) FILTER (is_new),
+    COUNT(*) FILTER (NOT is_new AND level IS DISTINCT FROM old_level) FROM steps GROUP BY 1
+  UNION ALL
+  SELECT load_no, 'time', COUNT(*), 0 FROM (SELECT MIN(load_no) AS load_no FROM p GROUP BY ts)
+  GROUP BY 1),
+grown AS (
+  SELECT l.load_no, t.table_name, coalesce(inserted, 0) AS inserted, coalesce(changed, 0) AS changed,
+    SUM(coalesce(inserted, 0)) OVER (PARTITION BY t.table_name ORDER BY l.load_no) AS total
+  FROM l CROSS JOIN (SELECT unnest(['songplays', 'users', 'time']) AS table_name) t
+  LEFT JOIN added a ON a.load_no = l.load_no AND a.table_name = t.table_name),
+s AS (SELECT COUNT(DISTINCT song_id) AS n FROM song_catalog)
+SELECT load_no, table_name, CAST(total - inserted AS BIGINT) AS rows_before,
+  CAST(inserted AS BIGINT) AS rows_inserted, CAST(changed AS BIGINT) AS rows_changed,
+  CAST(total AS BIGINT) AS rows_after
+FROM grown
+UNION ALL
+SELECT load_no, 'songs', CASE WHEN load_no = 1 THEN 0 ELSE n END, n, 0, n FROM l CROSS JOIN s
+"""

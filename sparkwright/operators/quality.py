@@ -111,14 +111,20 @@ def assert_passed(report: DataFrame) -> DataFrame:
     return report
 
 
-def check_expected(spark: SparkSession, checks: Sequence[tuple[str, list[tuple]]]) -> None:
+def check_expected(spark: SparkSession, checks: Sequence[tuple[str, list[tuple]]],
+                   tables: dict[str, DataFrame] | None = None) -> None:
     """Each SQL query must return exactly its expected rows (as a bag);
-    raises at the first mismatch."""
+    raises at the first mismatch, naming what came instead.
+
+    A query reads catalogue tables, or ``tables`` by their name in braces.
+    """
     for sql, expected in checks:
-        got = spark.sql(sql)
+        got = spark.sql(sql, **(tables or {}))
         want = spark.createDataFrame(expected, got.schema)
-        if got.exceptAll(want).limit(1).count() or want.exceptAll(got).limit(1).count():
-            raise CheckFailed(f"unexpected result for: {sql}")
+        surplus, missing = got.exceptAll(want).take(3), want.exceptAll(got).take(3)
+        if surplus or missing:
+            raise CheckFailed(f"{sql} also returned {[tuple(r) for r in surplus]} "
+                              f"and lacked {[tuple(r) for r in missing]}")
 
 
 def bag_digest(df: DataFrame) -> tuple:

@@ -16,6 +16,8 @@ and otherwise shuffles on the match key, with AQE splitting hot songs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,13 +167,15 @@ def first_exact_match(catalog: DataFrame) -> DataFrame:
             .select("title", "artist_name", "duration", "_m.song_id", "_m.artist_id"))
 
 
-def fact_plays_lookup(log: DataFrame, catalog: DataFrame, with_id: bool = True) -> DataFrame:
+def fact_plays_lookup(log: DataFrame, catalog: DataFrame, with_id: bool = True,
+                      kept: Sequence[str] = ()) -> DataFrame:
     """Relational fact: one row per play with its first exact catalogue match
-    (or nulls), numbered 1, 2, ... in (ts, sessionId, itemInSession) order."""
+    (or nulls), numbered 1, 2, ... in (ts, sessionId, itemInSession) order.
+    ``kept`` names columns of the log that an unnumbered fact keeps as they are."""
     p = plays(log).select("ts", "userId", "level", "sessionId", "itemInSession", "location",
                           "userAgent", "song", "artist", "length")
     joined = p.join(first_exact_match(catalog), _exact_key(), "left")
-    rows = joined.select("ts", "sessionId", "itemInSession",
+    rows = joined.select("ts", "sessionId", "itemInSession", "userId",
                          epoch_ms_to_timestamp("ts").alias("start_time"),
                          whole_number("userId").alias("user_id"), "level", "song_id",
                          "artist_id", F.col("sessionId").alias("session_id"), "location",
@@ -179,7 +183,7 @@ def fact_plays_lookup(log: DataFrame, catalog: DataFrame, with_id: bool = True)
     cols = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id",
             "location", "user_agent"]
     if not with_id:
-        return rows.select(*cols)
+        return rows.select(*kept, *cols)
     numbered = number_rows(rows, ["ts", "sessionId", "itemInSession"],
                            F.floor(F.col("ts") / F.lit(PLAY_ID_BUCKET_MS)), "songplay_id")
     return numbered.select("songplay_id", *cols)

@@ -1,20 +1,21 @@
 """Query-first tables: one denormalised copy of the play log per access path.
 
 Each table is unique on its full key (a later row for a key replaces an
-earlier one) and is stored bucketed on its partition key and sorted by its
-clustering columns, so a lookup of one key reads one bucket and returns rows
-in clustering order without a shuffle.
+earlier one) and is stored bucketed on one column of it and sorted by the
+rest, so a lookup of one key reads one bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwright.plans import activity
+from sparkwright.session import table_name
 from sparkwright.sources.files import CSV_READ, CSV_TEXT
 
 CSV_OPTIONS = {**CSV_TEXT, "header": "true"}
@@ -34,47 +35,85 @@ CONSOLIDATED_SCHEMA = T.StructType([
 ])
 
 
-def default_buckets(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+#: Rows that a bucket holds on average; a lookup reads one bucket.
+BUCKET_ROWS = 1_000_000
 
 
-def save_query_table(df: DataFrame, name: str, location: str, partition_key: Sequence[str],
-                     clustering: Sequence[str], buckets: int) -> None:
-    """Store ``df`` bucketed on ``partition_key`` and sorted by the full key.
+def bucket_count(rows: int, least: int = 8) -> int:
+    """How many buckets keep lookups and writing tasks small for ``rows`` rows."""
+    return max(least, -(-rows // BUCKET_ROWS))
 
-    Rows are first hash-partitioned the way bucketing hashes them, so each
-    task writes one bucket's file instead of a file for every bucket.
+
+def save_query_table(df: DataFrame, name: str, location: str, bucket_key: str,
+                     order: Sequence[str], buckets: int) -> None:
+    """Store ``df`` bucketed on ``bucket_key`` and sorted by it and ``order``.
+
+    Spark finds the bucket of a value only for tables with a single bucket
+    column. Rows are first hash-partitioned the way bucketing hashes them, so
+    each task writes one bucket's file instead of a file for every bucket.
     """
-    (df.repartition(buckets, *partition_key)
+    (df.repartition(buckets, bucket_key)
      .write.mode("overwrite").format("parquet").option("path", location)
-     .bucketBy(buckets, *partition_key).sortBy(*partition_key, *clustering)
+     .bucketBy(buckets, bucket_key).sortBy(bucket_key, *order)
      .saveAsTable(name))
 
 
 def key_lookup(table: DataFrame, key: dict, clustering: Sequence[str] = ()) -> DataFrame:
-    """Rows for one partition key (and optional clustering prefix), in clustering order."""
-    cond = F.lit(True)
-    for c, v in key.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    out = table.filter(cond)
-    return out.orderBy(*clustering) if clustering else out
+    """Rows that have the values of ``key``, in clustering order. With the
+    bucket column in ``key``, only that value's bucket is read."""
+    for column, value in key.items():
+        table = table.where(F.col(column) == F.lit(value))
+    return table.orderBy(*clustering) if clustering else table
 
 
-def build_event_query_tables(spark: SparkSession, log: DataFrame, location: str,
-                             buckets: int | None = None) -> DataFrame:
+def save_query_tables(log: DataFrame, location: str) -> dict[str, str]:
+    """Write the three query tables and return their catalogue names.
+
+    Sessions spread better than users, one of whom may have a tenth of the log,
+    so both session tables are bucketed by session.
+    """
+    buckets, run = bucket_count(log.count()), table_name(location)
+    layout = {
+        "session_item": (activity.session_item(log), "session_id", ["item_in_session"]),
+        "session_playlist": (activity.session_playlist(log), "session_id",
+                             ["user_id", "item_in_session"]),
+        "song_listeners": (activity.song_listeners(log), "song", ["user_id"])}
+    names = {t: f"{run}_{t}" for t in layout}
+    for t, (rows, key, order) in layout.items():
+        save_query_table(rows, names[t], f"{location.rstrip('/')}/{t}", key, order, buckets)
+    return names
+
+
+#: What an answer to a question may have, besides the question's name.
+ANSWER = {"user_id": "long", "session_id": "long", "item_in_session": "long", "artist": "string",
+          "song": "string", "length": "double", "first_name": "string", "last_name": "string"}
+
+
+def session_lookups(spark: SparkSession, names: dict[str, str], session_id: int,
+                    item_in_session: int, user_id: int) -> DataFrame:
+    """What was heard at a place of a session, what a user heard in it, and who
+    else heard the first song. Each question reads one bucket of its table; a
+    question that finds nothing, or lacks the song, gives no rows."""
+    heard = key_lookup(spark.table(names["session_item"]),
+                       {"session_id": session_id, "item_in_session": item_in_session})
+    found = {"session_item": heard,
+             "session_playlist": key_lookup(spark.table(names["session_playlist"]),
+                                            {"session_id": session_id, "user_id": user_id})}
+    song = heard.first()
+    if song is not None and song.song is not None:
+        found["song_listeners"] = key_lookup(spark.table(names["song_listeners"]),
+                                             {"song": song.song})
+    rows = [df.select(F.lit(question).alias("lookup"), *[
+        F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c)
+        for c, kind in ANSWER.items()]) for question, df in found.items()]
+    return reduce(DataFrame.unionAll, rows)
+
+
+def build_event_query_tables(spark: SparkSession, log: DataFrame, location: str) -> DataFrame:
     """Write the consolidated play file as CSV with a header, plus the three
     query tables; return the consolidated rows read back from the file."""
-    n = buckets or default_buckets(spark)
-    base = location.rstrip("/")
-    tag = base.rsplit("-", 1)[-1]
-    csv_path = f"{base}/event_datafile"
+    csv_path = f"{location.rstrip('/')}/event_datafile"
     activity.consolidated_events(log).write.mode("overwrite").options(**CSV_OPTIONS).csv(csv_path)
-    events = (spark.read.schema(CONSOLIDATED_SCHEMA).options(**CSV_READ).option("header", "true")
-              .csv(csv_path))
-    save_query_table(activity.session_item(log), f"session_item_{tag}", f"{base}/session_item",
-                     ["session_id"], ["item_in_session"], n)
-    save_query_table(activity.session_playlist(log), f"session_playlist_{tag}",
-                     f"{base}/session_playlist", ["user_id", "session_id"], ["item_in_session"], n)
-    save_query_table(activity.song_listeners(log), f"song_listeners_{tag}",
-                     f"{base}/song_listeners", ["song"], ["user_id"], n)
-    return events
+    save_query_tables(log, location)
+    return (spark.read.schema(CONSOLIDATED_SCHEMA).options(**CSV_READ).option("header", "true")
+            .csv(csv_path))
