@@ -595,3 +595,30 @@ SELECT store_id, CAST(date_trunc('month', payment_date) AS DATE) AS month,
   CAST(SUM(amount) AS DECIMAL(18,2)) AS revenue, COUNT(*) AS payments
 FROM items GROUP BY 1, 2
 """
+
+
+def customer_statements(spark, root):
+    """Every customer's statement; ``customer_statement`` in SQL gives one."""
+    t = _all(spark, root)
+    entries = R.account_entries(t["rental"], t["payment"], t["inventory"], t["film"])
+    R.register_account_functions(entries, t["payment"], t["renter"])
+    return R.customer_statements(entries)
+
+
+CUSTOMER_STATEMENTS_SQL = """
+WITH r AS (
+  SELECT r.*, f.rental_rate,
+    date_sub('day', r.rental_date, r.return_date) - f.rental_duration AS days_over
+  FROM rental r JOIN inventory i USING (inventory_id) JOIN film f USING (film_id)),
+e AS (
+  SELECT customer_id, rental_date AS entry_time, 'rental' AS entry, rental_id AS source_id,
+    CAST(rental_rate AS DECIMAL(18,2)) AS amount FROM r
+  UNION ALL
+  SELECT customer_id, return_date, 'overdue', rental_id, days_over FROM r WHERE days_over > 0
+  UNION ALL
+  SELECT customer_id, payment_date, 'payment', payment_id, -amount FROM payment)
+SELECT customer_id, row_number() OVER w AS entry_no, entry_time, entry, source_id, amount,
+  CAST(SUM(amount) OVER w AS DECIMAL(18,2)) AS balance
+FROM e WINDOW w AS (PARTITION BY customer_id ORDER BY entry_time, entry, source_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -139,13 +139,6 @@ def bag_digest(df: DataFrame) -> tuple:
     return (row["n"], row["a"], row["b"])
 
 
-def check_schema(df: DataFrame, expected: T.StructType) -> bool:
-    """Column names and types match, ignoring nullability."""
-    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
-    return got == want
-
-
 def checked(df: DataFrame, *checks: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run report-producing checks on ``df`` and raise on any failure."""
     for c in checks:

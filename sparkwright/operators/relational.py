@@ -90,38 +90,6 @@ def top_with_ties(counts: DataFrame, value: str) -> DataFrame:
             .drop("_best"))
 
 
-def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
-    """Add columns missing from a load with their default; columns present
-    keep their values, explicit nulls included."""
-    missing = {c: v for c, v in defaults.items() if c not in df.columns}
-    return df.withColumns(missing) if missing else df
-
-
-def cascade_keys(parent: DataFrame, child: DataFrame, key: str, child_key: str,
-                 remap: DataFrame | None = None,
-                 deletes: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Propagate key changes from parent to child and find blocked deletes.
-
-    ``remap`` holds (old, new) key pairs applied to both tables; ``deletes``
-    holds parent keys to remove. A delete is blocked while a child row still
-    references the key; blocked keys are returned and not deleted.
-    """
-    if remap is not None:
-        r = remap.select(F.col("old").alias("_old"), F.col("new").alias("_new"))
-        parent = (parent.join(r, F.col(key) == F.col("_old"), "left")
-                  .withColumn(key, F.coalesce("_new", key)).drop("_old", "_new"))
-        child = (child.join(r, F.col(child_key) == F.col("_old"), "left")
-                 .withColumn(child_key, F.coalesce("_new", child_key)).drop("_old", "_new"))
-    blocked = parent.limit(0).select(key)
-    if deletes is not None:
-        d = deletes.select(F.col(deletes.columns[0]).alias(key)).distinct()
-        referenced = child.select(F.col(child_key).alias(key)).distinct()
-        blocked = d.join(referenced, key, "left_semi")
-        allowed = d.join(referenced, key, "left_anti")
-        parent = parent.join(allowed, key, "left_anti")
-    return {"parent": parent, "child": child, "blocked": blocked}
-
-
 def sql_over_views(spark, tables: dict[str, DataFrame], sql: str) -> DataFrame:
     """Name DataFrames as temporary views and query them in SQL."""
     for name, df in tables.items():

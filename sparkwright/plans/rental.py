@@ -589,3 +589,133 @@ def store_monthly_revenue(payment, rental, inventory) -> DataFrame:
     return (items.groupBy("store_id", F.trunc(F.to_date("payment_date"), "MM").alias("month"))
             .agg(_money(F.sum("amount")).alias("revenue"),
                  F.count(F.lit(1)).alias("payments")))
+
+
+# Accounts --------------------------------------------------------------------
+
+def merge_customers(renter, rental, payment, merges, deletes, location: str) -> DataFrame:
+    """Merge and delete customer accounts: rentals and payments pass to the
+    account that survives, and one that still has any isn't deleted. Writes the
+    three changed tables and returns the verdict on each customer."""
+    from sparkwright.operators.key_changes import change_keys
+    children = {"rentals": (rental, "customer_id"), "payments": (payment, "customer_id")}
+    verdicts, changed = change_keys(renter, "customer_id", children, merges, deletes)
+    out = location.rstrip("/")
+    verdicts.write.mode("overwrite").parquet(f"{out}/verdicts")
+    verdicts = renter.sparkSession.read.parquet(f"{out}/verdicts")
+    gone = verdicts.where("outcome in ('merged', 'deleted')")
+    renter.join(gone, "customer_id", "left_anti").write.mode("overwrite").parquet(f"{out}/renter")
+    changed["rentals"].select(*rental.columns).write.mode("overwrite").parquet(f"{out}/rental")
+    changed["payments"].select(*payment.columns).write.mode("overwrite").parquet(f"{out}/payment")
+    return verdicts.withColumnRenamed("survivor", "survivor_id")
+
+
+def account_entries(rental, payment, inventory, film) -> DataFrame:
+    """What each customer was charged and paid: ``customer_id, entry_time, entry,
+    source_id, amount``. A rental returned late is charged twice, the second
+    time by its whole days over."""
+    rented = (rental.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+              .join(film.select("film_id", "rental_rate", "rental_duration"), "film_id"))
+    over = F.when(F.col("return_date").isNotNull(),
+                  overdue_days("rental_date", "return_date", "rental_duration"))
+    charges = F.array(
+        F.struct(F.col("rental_date").alias("entry_time"), F.lit("rental").alias("entry"),
+                 _money(F.col("rental_rate")).alias("amount")),
+        F.struct(F.col("return_date").alias("entry_time"), F.lit("overdue").alias("entry"),
+                 _money(over).alias("amount")))
+    charged = (rented.select("customer_id", F.col("rental_id").alias("source_id"),
+                             F.explode(charges).alias("charge"))
+               .where("charge.entry = 'rental' or charge.amount > 0")
+               .select("customer_id", "charge.entry_time", "charge.entry", "source_id", "charge.amount"))
+    paid = payment.select("customer_id", F.col("payment_date").alias("entry_time"),
+                          F.lit("payment").alias("entry"), F.col("payment_id").alias("source_id"),
+                          _money(-F.col("amount")).alias("amount"))
+    return charged.unionByName(paid)
+
+
+def customer_statements(entries: DataFrame) -> DataFrame:
+    """Number each customer's entries in time order and add the balance. An
+    account is summed up day by day, so none has to fit a task."""
+    from sparkwright.operators.scans import number_rows, running_total
+    order, day = ["entry_time", "entry", "source_id"], F.to_date("entry_time")
+    numbered = number_rows(entries, order, day, "entry_no", ["customer_id"], null_safe=False)
+    summed = running_total(numbered, ["customer_id"], order, F.col("amount"), day, "balance",
+                           null_safe=False)
+    return summed.select("customer_id", F.col("entry_no").cast("long"), "entry_time", "entry",
+                         "source_id", "amount", _money(F.col("balance")).alias("balance"))
+
+
+def register_account_functions(entries: DataFrame, payment: DataFrame, renter: DataFrame) -> None:
+    """Make two reports callable from SQL, with their parameters as arguments:
+
+    ``customer_statement(customer, until)`` is one customer's statement up to a
+    time, and only that customer's entries are read. ``rewarded_customers(
+    min_purchases, min_amount, as_of)`` is ``rewards_report``.
+    """
+    from sparkwright.functions.udfs import register_table_function
+    spark = entries.sparkSession
+    entries.createOrReplaceTempView("account_entries")
+    payment.createOrReplaceTempView("account_payments")
+    renter.createOrReplaceTempView("account_holders")
+    register_table_function(
+        spark, "customer_statement", "customer BIGINT, until TIMESTAMP",
+        "customer_id BIGINT, entry_no BIGINT, entry_time TIMESTAMP, entry STRING, source_id BIGINT, "
+        "amount DECIMAL(18,2), balance DECIMAL(18,2)", """
+        SELECT customer_id, CAST(ROW_NUMBER() OVER w AS BIGINT), entry_time, entry, source_id, amount,
+          CAST(SUM(amount) OVER w AS DECIMAL(18,2))
+        FROM account_entries
+        WHERE customer_id = customer_statement.customer AND entry_time <= customer_statement.until
+        WINDOW w AS (PARTITION BY customer_id ORDER BY entry_time, entry, source_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+    register_table_function(
+        spark, "rewarded_customers", "min_purchases BIGINT, min_amount DECIMAL(18,2), as_of DATE",
+        "customer_id BIGINT, store_id BIGINT, first_name STRING, last_name STRING, email STRING, "
+        "purchases BIGINT, amount DECIMAL(18,2)", """
+        SELECT customer_id, store_id, first_name, last_name, email, purchases, amount
+        FROM (SELECT customer_id, COUNT(*) AS purchases, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount
+              FROM account_payments
+              WHERE TRUNC(payment_date, 'MM') = TRUNC(ADD_MONTHS(rewarded_customers.as_of, -3), 'MM')
+              GROUP BY customer_id)
+        JOIN account_holders USING (customer_id)
+        WHERE purchases > IF(rewarded_customers.min_purchases = 0,
+                             raise_error('min_purchases must not be 0'), rewarded_customers.min_purchases)
+          AND amount > IF(rewarded_customers.min_amount = 0,
+                          raise_error('min_amount must not be 0'), rewarded_customers.min_amount)""")
+
+
+# Film deliveries --------------------------------------------------------------
+
+FILM_DEFAULTS = {"rental_duration": "3", "rental_rate": "4.99", "replacement_cost": "19.99",
+                 "rating": "'G'"}
+FILM_REQUIRED = ["title", "language", "rental_duration", "rental_rate", "replacement_cost",
+                 "last_update"]
+
+
+def create_film_table(films: DataFrame, table: str, location: str) -> None:
+    """Store films in a catalogue table that knows the defaults of its columns."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                        + (f" DEFAULT {FILM_DEFAULTS[f.name]}" if f.name in FILM_DEFAULTS else "")
+                        for f in films.schema)
+    films.sparkSession.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{location}'")
+    films.write.insertInto(table)
+
+
+def deliver_films(delivery: DataFrame, table: str, load_time: dt.datetime, rejects: str) -> None:
+    """Add a delivery's films to the table, which fills the columns that the
+    delivery lacks with their defaults, ``last_update`` with ``load_time``.
+
+    Films that the table has already, or that state a null where one isn't
+    allowed, are written to ``rejects`` with the reason. Of films with the same
+    id in one delivery, one is added.
+    """
+    spark, columns = delivery.sparkSession, delivery.columns
+    spark.sql(f"ALTER TABLE {table} ALTER COLUMN last_update SET DEFAULT TIMESTAMP '{load_time}'")
+    stored = spark.table(table).select("film_id", F.lit(True).alias("_stored"))
+    empty = [F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in FILM_REQUIRED if c in columns]
+    judged = (delivery.dropDuplicates(["film_id"]).join(stored, "film_id", "left")
+              .withColumn("reason", F.coalesce(F.when(F.col("_stored"), "known film"), *empty))
+              .drop("_stored"))
+    judged.where("reason is not null").write.mode("append").parquet(rejects)
+    names = ", ".join(columns)
+    spark.sql(f"INSERT INTO {table} ({names}) SELECT {names} FROM {{new}} WHERE reason IS NULL",
+              new=judged)

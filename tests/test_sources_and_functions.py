@@ -3,13 +3,14 @@ helpers behave as documented."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwright.functions import udfs
 from sparkwright.operators import relational
-from sparkwright.session import fresh_location
-from sparkwright.sources import files
+from sparkwright.session import fresh_location, table_name
+from sparkwright.sources import files, staging
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                        T.StructField("ts", T.TimestampType())])
@@ -36,14 +37,24 @@ def test_json_and_tree_reads(spark):
     assert sorted(files.read_json(spark, f"{out}/c", SCHEMA).collect()) == sorted(df.collect())
 
 
-def test_stage_json_by_paths_types_or_nulls(spark):
+def test_staged_json_is_found_at_any_depth_by_name_or_path(spark):
     out = fresh_location(spark, "stage-json")
-    # Made-up records for the test; the second has a value that does not fit its type.
-    spark.createDataFrame([('{"a": {"n": "5"}, "b": "x"}',), ('{"a": {"n": "five"}, "b": "y"}',)],
-                          "value string").write.text(f"{out}/in")
-    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("b", T.StringType())])
-    staged = files.stage_json(spark, f"{out}/in", f"{out}/t", schema, ["$.a.n", "$.b"])
-    assert sorted(staged.collect(), key=lambda r: r.b) == [(5, "x"), (None, "y")]
+    # Made-up records for the test.
+    write = lambda rows, where: spark.createDataFrame([(r,) for r in rows], "value string") \
+        .coalesce(1).write.format("text").save(f"{out}/in/{where}")
+    write(['{"b": "x \\u0001é\\n", "a": {"n": 5}, "N": 5}', "", '{"b": "", "a": null}'], "2026/03/x.json")
+    write(['{"N": 1.5e2, "a": {"n": 150}, "b": null}'], "y.json")
+    schema = T.StructType([T.StructField("N", T.LongType()), T.StructField("b", T.StringType())])
+    stage = lambda paths=None: staging.stage_json(spark, f"{out}/in", table_name(out), f"{out}/t",
+                                                  schema, paths, "*")
+    want = [(None, ""), (5, "x \u0001é\n"), (150, None)]
+    for paths in (None, ["$.a.n", "$.b"], None):
+        assert sorted(map(tuple, stage(paths).collect()), key=lambda r: r[0] or 0) == want
+    # A word where a number belongs, a list and a line that is cut short.
+    write(['{"N": "five", "b": "y"}', '{"N": 6, "b": "z"}', '[1]', '{"N": 7'], "2026/04/z.json")
+    with pytest.raises(staging.UnfitRecords, match=r"3 records .*\(record\) in 2 .*N in 1 .*2026/04"):
+        stage()
+    assert spark.table(table_name(out)).count() == 3
 
 
 def test_stage_csv_reads_alike_after_any_number_of_header_lines(spark):
@@ -56,7 +67,8 @@ def test_stage_csv_reads_alike_after_any_number_of_header_lines(spark):
             with open(f"{out}/in/part{part}.csv", "w") as fh:
                 fh.write("title line\n" * (headers - 1) + "id;name\n")
                 fh.write(f'{part};"say ""hi"""\n{part + 2};""\n{part + 4};\n{part + 6}; a \n')
-        staged = files.stage_csv(spark, f"{out}/in", f"{out}/t", schema, ";", headers)
+        staged = staging.stage_delimited(spark, f"{out}/in", table_name(out), f"{out}/t", schema,
+                                         ";", headers)
         assert sorted(staged.collect(), key=lambda r: r.id) == [
             (1, 'say "hi"'), (2, 'say "hi"'), (3, ""), (4, ""), (5, None), (6, None),
             (7, " a "), (8, " a ")]
@@ -94,8 +106,6 @@ def test_relational_helpers(spark):
     assert sorted(r.k for r in relational.semi_join(a, b, ["k"]).collect()) == [1, 2]
     agg = relational.correlated_aggregate(a, b, ["k"], F.sum("w"), "total")
     assert {r.k: r.total for r in agg.collect()} == {1: 15, 2: 7, 3: None}
-    d = relational.apply_defaults(a, {"v": F.lit("dflt"), "z": F.lit(0)})
-    assert sorted((r.k, r.v, r.z) for r in d.collect() if r.v) == [(1, "x", 0), (2, "y", 0)]
     desc = {r.column: r for r in relational.describe_columns(b, ["w"]).collect()}
     assert desc["w"]["count"] == 3 and desc["w"].max == "10"
     lines = spark.createDataFrame([("Song",), ("song",), ("Song",)], "value string")
@@ -103,17 +113,6 @@ def test_relational_helpers(spark):
         {"Song": 2, "song": 1}
 
 
-def test_cascade_keys_blocks_referenced_deletes(spark):
-    parent = spark.createDataFrame([(1,), (2,), (3,)], "id int")
-    child = spark.createDataFrame([(10, 1), (11, 2)], "cid int, pid int")
-    remap = spark.createDataFrame([(2, 20)], "old int, new int")
-    deletes = spark.createDataFrame([(20,), (3,)], "id int")
-    out = relational.cascade_keys(parent, child, "id", "pid", remap, deletes)
-    assert sorted(r.id for r in out["parent"].collect()) == [1, 20]
-    assert sorted(r.pid for r in out["child"].collect()) == [1, 20]
-    assert [r.id for r in out["blocked"].collect()] == [20]
-
-
 def test_drop_leading_lines_per_file(spark):
     import os
     out = fresh_location(spark, "leading-lines")
@@ -121,6 +120,6 @@ def test_drop_leading_lines_per_file(spark):
     for i in range(3):
         with open(f"{out}/f{i}.txt", "w") as fh:
             fh.write("".join(f"{i}:{k}\n" for k in range(5)))
-    kept = files.drop_leading_lines(spark.read.text(out), 2)
+    kept = staging.drop_leading_lines(spark.read.text(out), 2)
     assert sorted(r.value for r in kept.collect()) == sorted(
         f"{i}:{k}" for i in range(3) for k in range(2, 5))
