@@ -174,10 +174,11 @@ def rare_element_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a < b`` of nodes with different ``root``, among them every one
     whose Jaccard similarity is at least ``similarity``.
 
-    ``sets`` has ``node, root, elements``. With all elements in one order, the
-    first that two similar sets share comes so early in both that enough others
-    can follow: within the first ``1 - s`` of the larger set and the first
-    ``1 - 2s / (1 + s)`` of the smaller. The order has rare elements first.
+    ``sets`` has ``node, root, elements``. All elements are put in one order,
+    rare ones first. Two sets of m and n elements are similar if they share
+    ``s / (1 + s) * (m + n)`` or more. None of these comes before the first that
+    they share, so that many places must be left from there on in both sets.
+    Texts with changes of their own in a common template rarely pass this.
     """
     counts = np.zeros(COUNTERS, np.int64)
     found = sets.select("elements").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot")
@@ -190,21 +191,20 @@ def rare_element_pairs(sets: DataFrame, similarity: float) -> DataFrame:
                                           for c in ("node", "root", "elements"))):
                 elements = np.frombuffer(held, np.uint64)
                 n, common = len(elements), counts[_slots(elements)]
-                # Rounding must not shorten a prefix.
-                as_larger = n - int(np.ceil(similarity * n - 1e-6)) + 1
-                as_smaller = n - int(np.ceil(2 * similarity / (1 + similarity) * n - 1e-6)) + 1
-                first = np.lexsort((elements, common))[:as_larger]
-                place = np.arange(len(first))
+                # The other set may be smaller, but not by more than the similarity allows.
+                places = n - int(np.ceil(similarity * n - 1e-6)) + 1
+                first = np.lexsort((elements, common))[:places]
+                left = n - np.arange(len(first))
                 shared = common[first] > 1
-                first, place = first[shared], place[shared]
+                first, left = first[shared], left[shared]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(first), node)), pa.array(np.full(len(first), root)),
                      pa.array(np.full(len(first), n)), pa.array(elements[first].view(np.int64)),
-                     pa.array(place < as_smaller)], names=["node", "root", "n", "element", "small"])
+                     pa.array(left)], names=["node", "root", "n", "element", "left"])
 
     spark = sets.sparkSession
     where = fresh_location(spark, "rare-elements")
-    (sets.mapInArrow(early, "node long, root long, n long, element long, small boolean")
+    (sets.mapInArrow(early, "node long, root long, n long, element long, left long")
      .write.parquet(where))
     entries = spark.read.parquet(where)
     # Of two nodes with different roots, one at least isn't in the element's largest class.
@@ -212,10 +212,10 @@ def rare_element_pairs(sets: DataFrame, similarity: float) -> DataFrame:
                .agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots"))
                .where("roots > 1").select("element", F.col("top.root").alias("top")))
     x = entries.join(largest, "element").where("root <> top").alias("x")
-    return (x.join(entries.alias("y"), "element").where("x.root <> y.root").where(
-        f"(y.small and y.n <= x.n and y.n >= {similarity} * x.n - 1e-6)"
-        f" or (x.small and x.n <= y.n and x.n >= {similarity} * y.n - 1e-6)")
-        .select(*_pairs("x.node", "y.node")).distinct())
+    needed = f"{similarity / (1 + similarity)} * (x.n + y.n) - 1e-6"  # rounding must lose none
+    return (x.join(entries.alias("y"), "element").where("x.root <> y.root")
+            .where(f"least(x.left, y.left) >= {needed}")
+            .select(*_pairs("x.node", "y.node")).distinct())
 
 
 def text_node(text: str = "text"):
@@ -225,11 +225,10 @@ def text_node(text: str = "text"):
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, node, class_id, class_node, links``.
+    """One row per row of ``docs``: ``doc_id, node, class_id, class_node``.
 
     ``class_id`` is the smallest id of the class and ``class_node`` the node of
-    that document's text; ``links`` counts the other texts that this text was
-    found similar to. Equal texts always share a class, null and empty texts
+    that document's text. Equal texts always share a class, null and empty texts
     too. A document like no other is a class by itself. Null ids stay null and
     never name a class that has another id.
     """
@@ -272,20 +271,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if not unsettled.isEmpty():
         similar = similar.union(keep_similar(rare_element_pairs(unsettled, similarity))).distinct()
         roots = components(similar)
-    links = (similar.select(F.explode(F.array("a", "b")).alias("node"))
-             .groupBy("node").agg(F.count("*").alias("links")))
     members = (signed.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-               .join(roots, "node", "left").join(links, "node", "left")
-               .select("node", "first_id", F.coalesce("root", "node").alias("root"),
-                       F.coalesce("links", F.lit(0)).alias("links")))
+               .join(roots, "node", "left")
+               .select("node", "first_id", F.coalesce("root", "node").alias("root")))
     # A null id sorts last here, so a class is named by a document that has one.
     rank = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "node")
     heads = members.groupBy("root").agg(F.min(rank).alias("head"))
     classes = members.join(heads, "root").select(
-        "node", F.col("head.first_id").alias("class_id"), F.col("head.node").alias("class_node"),
-        "links")
+        "node", F.col("head.first_id").alias("class_id"), F.col("head.node").alias("class_node"))
     return signed.select("doc_id", "node").join(classes, "node").select(
-        "doc_id", "node", "class_id", "class_node", "links")
+        "doc_id", "node", "class_id", "class_node")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",

@@ -180,13 +180,14 @@ def pack_sequences(pieces: DataFrame, keys: list[str], capacity: int = 2048,
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to
     ``capacity``; rows of one sequence lie in it one after the other, without
     gaps. ``keys`` tell rows apart; rows equal in all of them may swap places.
+    Columns of these names are replaced.
 
     The rows are stored in the shared folder first, so that their number is
     known and a lost executor doesn't make them anew; keep them narrow.
     """
     spark = pieces.sparkSession
     where = fresh_location(spark, "pieces")
-    pieces.write.parquet(where)
+    pieces.drop("sequence_id", "offset").write.parquet(where)
     stored = spark.read.parquet(where)
     groups = max(1, round(stored.count() / group_pieces))
     schema = T.StructType([*stored.schema.fields, T.StructField("sequence_id", T.LongType()),

@@ -168,7 +168,9 @@ def judge(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
     """Add the statistics, ``base_failed`` and ``kept`` to every document.
 
     ``kept`` is false where the fixed limits fail, else the list decides. A
-    null or empty text has no words and fails.
+    null or empty text has no words and fails. Columns named like a statistic
+    are replaced, ``n_upper`` and ``n_stutters`` are left out; set columns of
+    your own aside if their names can clash.
     """
     judged = add_stats(docs, text).withColumn("base_failed", base_failed())
     return judged.withColumn("kept", ~F.col("base_failed") & accepted(rules)).drop("n_upper", "n_stutters")

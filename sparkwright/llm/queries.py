@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm import (byte_bpe, digests, fill_in_middle, lm_scores, main_text, near_dup,
-                             neighbours, packing, quality_rules, ranked_search, simhash,
-                             token_rollups, toxicity, warc)
+                             neighbours, packing, quality_rules, ranked_search, simhash, toxicity,
+                             warc)
 from sparkwright.llm.vocab_files import default_tokenizer_dir, read_vocab_file
 from sparkwright.session import fresh_location
 from sparkwright.sources.tables import table_path
@@ -28,7 +28,8 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
-def _byte_tokens(spark: SparkSession) -> list[bytes]:
+def byte_tokens(spark: SparkSession) -> list[bytes]:
+    """The byte-level vocabulary that corpus jobs count and encode with."""
     return byte_bpe.read_ranks(spark, os.path.join(default_tokenizer_dir(), BYTE_RANKS))
 
 
@@ -46,9 +47,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
-    """Which documents say the same: each one's class and its number of links."""
-    found = near_dup.near_duplicates(_read(spark, root, "documents"))
-    return found.select("doc_id", "class_id", "links")
+    """Which documents say the same: each one's class."""
+    return near_dup.near_duplicates(_read(spark, root, "documents")).select("doc_id", "class_id")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -64,16 +64,6 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.judge(docs, rules).select("doc_id", *REPORTED, "base_failed", "kept")
 
 
-def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Documents, characters and tokens of each source and language, after the
-    corpus was committed to a new rollup as its first batch."""
-    table = fresh_location(spark, "token-rollup")
-    changes = _read(spark, root, "documents").withColumn("sign", F.lit(1))
-    measured = token_rollups.measure(changes, _byte_tokens(spark), BYTE_RANKS)
-    token_rollups.commit(measured, table, "first-load")
-    return token_rollups.totals(spark, table)
-
-
 def _half_replaced(text: str, own: str, following: str, next_own: str) -> tuple:
     half = len(text) // 2
     edited = text[:len(text) - half] + following[:half]
@@ -117,7 +107,7 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token ids and the text they spell, as digests."""
     docs = _read(spark, root, "documents").select("doc_id", "text")
-    return byte_bpe.encode_column(docs, _byte_tokens(spark), decoded="decoded").select(
+    return byte_bpe.encode_column(docs, byte_tokens(spark), decoded="decoded").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -4,13 +4,14 @@ A batch of changes is a table of rows with a sign: +1 for a text that is now
 there, -1 for one that no longer is. A revised text is both. Totals add up,
 so a batch is reduced to one signed row per group and nothing is read again.
 
-Each batch has a name and owns a partition of the rollup table. Committing it
-writes that partition as a whole, so a batch that is run again, after a
-failure or by mistake, replaces itself and never counts twice.
+Each batch has a name and owns a folder of the rollup table. Committing it
+writes that folder as a whole, so a batch that is run again, after a failure or
+by mistake, replaces itself and never counts twice, also if it has no rows now.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -58,9 +59,10 @@ def commit(measured: DataFrame, table: str, batch: str) -> None:
     Rows are summed before the shuffle, so a group that holds a third of them
     costs each task one row.
     """
+    if not re.fullmatch(r"[\w.-]+", batch):
+        raise ValueError(f"a batch's name has letters, digits, '_', '.' and '-' only: {batch!r}")
     (measured.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in TOTALS])
-     .withColumn("batch", F.lit(batch)).coalesce(1).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
+     .coalesce(1).write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch}"))
 
 
 def totals(spark: SparkSession, table: str) -> DataFrame:

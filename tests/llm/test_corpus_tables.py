@@ -156,6 +156,10 @@ def test_rollup_counts_each_batch_once(spark):
     batch("two", revised)
     batch("two", revised)
     assert totals() == {("a", "en"): (2, 9, 10)}
+    batch("two", [])  # a batch that has no rows any more
+    assert totals() == {("a", "en"): (2, 5, 6), (None, None): (1, 0, 0)}
+    with pytest.raises(ValueError):
+        batch("a/b", revised)
 
 
 def test_archive_round_trip(spark):
