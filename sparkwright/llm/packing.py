@@ -36,6 +36,9 @@ GROUP_PIECES = 16_384
 #: in order, as the characters from 256 on.
 _BYTE_CHARS = {b: 256 + i for i, b in enumerate(
     b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+#: Distinct words that a task remembers; to merge one again costs as much as
+#: reading a line of text.
+KEPT_WORDS = 400_000
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -52,7 +55,7 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._memory = WordMemory(self._learn)
+        self._memory = WordMemory(self._learn, KEPT_WORDS)
         self._cut = _pattern_of(json.loads(tokenizer_json))
         self._merge = self._tokenizer.model.tokenize
         self._packed = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
@@ -86,7 +89,7 @@ class WordEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # Python splits at these four control characters, the tokenizer doesn't.
         cut = [[t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-        known = self._memory.values({w for words in cut for w in words})
+        known = self._memory.values(set().union(*cut))
         return [b"".join(map(known.__getitem__, words)) for words in cut]
 
 
