@@ -1,4 +1,4 @@
-"""Upserts, versioned publishing, monthly backfill and streaming loads."""
+"""Upserts, publishing, monthly backfill and streaming loads."""
 
 import datetime as dt
 
