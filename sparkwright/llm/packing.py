@@ -36,8 +36,7 @@ GROUP_PIECES = 16_384
 #: in order, as the characters from 256 on.
 _BYTE_CHARS = {b: 256 + i for i, b in enumerate(
     b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
-#: Distinct words that a task remembers; to merge one again costs as much as
-#: reading a line of text.
+#: Distinct words that a task remembers; a forgotten one is tokenised again.
 KEPT_WORDS = 400_000
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids binary")
 
