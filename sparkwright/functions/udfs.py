@@ -1,8 +1,8 @@
 """User-supplied logic: Python functions per value, structured results, and
 functions callable from SQL.
 
-Python functions run as Arrow-batched pandas UDFs, never row by row: each
-task hands Spark a column batch at a time. Every job in this library uses
+Python functions run as pandas UDFs: values travel between Spark and Python in
+Arrow batches, and the function is called once for each value. Every job in this library uses
 native expressions instead; these are for callers' own logic.
 """
 

@@ -278,14 +278,11 @@ def build_lake_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     songs = song_dimension(catalog, with_artist_name=True)
     write_partitioned(songs, out["songs"], ["year", "artist_id"])
     artist_dimension(catalog).write.mode("overwrite").parquet(out["artists"])
-    played = plays(log).persist()
-    try:
-        user_dimension_distinct(played).write.mode("overwrite").parquet(out["users"])
-        time = time_dimension(play_times(played))
-        write_partitioned(time, out["time"], ["year", "month"])
-        write_partitioned(fact_plays_matched(played, catalog), out["songplays"], ["year", "month"])
-    finally:
-        played.unpersist()
+    # Each table reads its own few columns of the log, which costs less than keeping it.
+    user_dimension_distinct(log).write.mode("overwrite").parquet(out["users"])
+    write_partitioned(time_dimension(play_times(log)), out["time"], ["year", "month"])
+    write_partitioned(fact_plays_matched(log, catalog).drop("songplay_id"), out["songplays"],
+                      ["year", "month"], row_id="songplay_id")
     return out
 
 

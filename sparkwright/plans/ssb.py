@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwright.plans.query_tables import bucket_count
+
 LINEORDER = T.StructType([
     T.StructField("lo_orderkey", T.LongType()),
     T.StructField("lo_custkey", T.LongType()),
@@ -33,19 +35,23 @@ DIMENSIONS = ("dwdate", "part", "supplier", "customer")
 
 
 def write_distributed(tables: dict[str, DataFrame], database: str, location: str,
-                      buckets: int) -> dict[str, str]:
+                      buckets: int | None = None) -> dict[str, str]:
     """Store the star with the fact co-located with ``part`` on the part key
-    and sorted by order date; returns the catalog table names."""
+    and sorted by order date; returns the catalog table names.
+
+    The number of buckets follows the fact's rows unless it is given."""
     spark = tables["lineorder"].sparkSession
+    buckets = buckets or bucket_count(tables["lineorder"].count())
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = {}
     for name, df in tables.items():
         full = f"{database}.{name}"
         names[name] = full
-        # Shuffling on the bucket column first gives one file per bucket.
+        # Shuffling on the bucket column first gives one file per bucket; that of
+        # a part with very many lines is written by several tasks, a file each.
         if name == "lineorder":
-            w = (df.repartition(buckets, "lo_partkey").write.bucketBy(buckets, "lo_partkey")
-                 .sortBy("lo_orderdate"))
+            w = (df.hint("rebalance", buckets, F.col("lo_partkey"))
+                 .write.bucketBy(buckets, "lo_partkey").sortBy("lo_orderdate"))
         elif name == "part":
             w = df.repartition(buckets, "p_partkey").write.bucketBy(buckets, "p_partkey") \
                 .sortBy("p_partkey")

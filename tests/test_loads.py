@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.operators.loads import (insert_ignore, merge_by_key, publish, stamp_updates,
-                                         upsert_columns, upsert_last_wins)
+                                         upsert_columns, upsert_last_wins, write_partitioned)
 from sparkwright.operators.quality import CheckFailed
 from sparkwright.plans import trips as K
 from sparkwright.session import fresh_location, table_name
@@ -226,3 +226,12 @@ def test_large_partition_is_written_in_several_files(spark):
     files = {m: len(written.where(f"m = '{m}'").select("_metadata.file_name").distinct().collect())
              for m in "ab"}
     assert files["a"] > 3 and files["b"] <= 2 and written.select("id").distinct().count() == 200_000
+
+
+def test_row_ids_are_unique_over_all_partitions(spark):
+    rows = spark.range(5000, numPartitions=7).select(F.col("id").alias("n"), (F.col("id") % 11).alias("month"))
+    out = fresh_location(spark, "row-ids")
+    write_partitioned(rows, out, ["month"], row_id="play")
+    got = spark.read.parquet(out)
+    assert got.columns == ["play", "n", "month"]
+    assert got.select("play").distinct().count() == got.select("n").distinct().count() == 5000
