@@ -278,7 +278,7 @@ def build_lake_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     songs = song_dimension(catalog, with_artist_name=True)
     write_partitioned(songs, out["songs"], ["year", "artist_id"])
     artist_dimension(catalog).write.mode("overwrite").parquet(out["artists"])
-    # Each table reads its own few columns of the log, which costs less than keeping it.
+    # Each table reads only its own few columns of the log, so none of it is kept in memory.
     user_dimension_distinct(log).write.mode("overwrite").parquet(out["users"])
     write_partitioned(time_dimension(play_times(log)), out["time"], ["year", "month"])
     write_partitioned(fact_plays_matched(log, catalog).drop("songplay_id"), out["songplays"],
