@@ -12,7 +12,10 @@ Spark form of copying a table to every node.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +34,9 @@ LINEORDER = T.StructType([
     T.StructField("lo_revenue", T.LongType()),
 ])
 
+#: How much of a file is in memory while it is copied.
+COPY_BYTES = 4 << 20
+
 DIMENSIONS = ("dwdate", "part", "supplier", "customer")
 
 
@@ -136,10 +142,41 @@ def load_delimited_parts(spark: SparkSession, prefix: str, schema: T.StructType
     return spark.read.schema(schema).option("sep", sep).option("header", "false").csv(prefix)
 
 
+def join_gzip_parts(spark: SparkSession, parts: str) -> str:
+    """Join the gzip files of the folder ``parts`` byte for byte into one gzip
+    file and return its path, beside the folder.
+
+    The text was compressed in parallel and isn't unpacked again: a gzip file may
+    have several members. One task copies the bytes, a piece at a time.
+    """
+    files = sorted(spark.read.text(parts).inputFiles())
+
+    def join(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not files:
+            return
+        system, first = FileSystem.from_uri(files[0])
+        folder = first.rsplit("/", 1)[0] + "-joined"
+        system.create_dir(folder)
+        with system.open_output_stream(f"{folder}/all.csv.gz", compression=None) as whole:
+            for uri in files:
+                with system.open_input_stream(FileSystem.from_uri(uri)[1], compression=None) as part:
+                    while piece := part.read(COPY_BYTES):
+                        whole.write(piece)
+        yield pa.record_batch({"files": pa.array([len(files)], pa.int64())})
+
+    spark.range(1, numPartitions=1).mapInArrow(join, "files long").collect()
+    return parts.rstrip("/") + "-joined"
+
+
 def load_single_compressed(spark: SparkSession, path: str, schema: T.StructType = LINEORDER,
                            sep: str = ";", partitions: int | None = None) -> DataFrame:
-    """One large gzip file: read by one task, then spread over ``partitions``
-    tasks so everything after the read runs in parallel."""
+    """One large gzip file: one task unpacks its lines and deals them to
+    ``partitions`` tasks, which parse them.
+
+    Lines are dealt by their place in the file. Without a key Spark would sort
+    them first, and the reading task would have to hold the whole file."""
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return (spark.read.schema(schema).option("sep", sep).option("header", "false").csv(path)
-            .repartition(n))
+    lines = spark.read.text(path).repartition(n, F.monotonically_increasing_id())
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    row = F.from_csv("value", columns, {"sep": sep})
+    return lines.where(F.trim("value") != "").select(row.alias("row")).select("row.*")
