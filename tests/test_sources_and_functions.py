@@ -57,6 +57,18 @@ def test_staged_json_is_found_at_any_depth_by_name_or_path(spark):
     assert spark.table(table_name(out)).count() == 3
 
 
+def test_json_columns_are_found_in_one_pass_over_the_record(spark):
+    lines = spark.createDataFrame([('{"first name": "x", "n": "7", "N": 8, "d": {"e": [1]}}',),
+                                   ('{"first name": null, "N": "eight", "d": 5}',)], "value string")
+    schema = T.StructType([T.StructField("N", T.LongType()), T.StructField("first name", T.StringType()),
+                           T.StructField("d", T.StructType([T.StructField("e", T.ArrayType(T.LongType()))]))])
+    typed = staging.typed_json(lines, schema)
+    assert [(r[0], r[1], r[2] and r[2].e, r._unfit) for r in typed.collect()] == [
+        (8, "x", [1], []), (None, None, None, ["N", "d"])]
+    plan = typed.drop("_unfit", "_file")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_variant_get") == 1
+
+
 def test_stage_csv_reads_alike_after_any_number_of_header_lines(spark):
     import os
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
