@@ -35,14 +35,19 @@ def text_grams(symbols: np.ndarray, starts: np.ndarray, first: int,
     ``symbols`` are the bytes of texts that follow each other, ``starts`` the
     places where texts begin. Contexts end at the start of their text.
     """
-    at = np.arange(first, last)
-    text = np.searchsorted(starts, at, "right") - 1
-    place = at - starts[text]
-    grams = symbols[first:last].astype(np.int64)
-    for back in range(1, ORDER + 1):
-        before = symbols[np.maximum(at - back, 0)].astype(np.int64)
-        before = np.where(place >= back, before, np.where(place == back - 1, GAP, 0))
-        grams |= before << (8 * (ORDER - back + 1))
+    some = slice(np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, last))
+    begin, end = starts[some], np.append(starts, len(symbols))[1:][some]
+    text = np.repeat(np.arange(some.start, some.stop), np.minimum(end, last) - np.maximum(begin, first))
+    # Eight bytes up to a symbol, read as one number, have the nearest on top.
+    pad = np.zeros(max(7 - first, 0), np.uint8)
+    row = np.concatenate([pad, symbols[max(first - 7, 0):last]])
+    grams = np.ndarray(last - first, "<i8", row, 0, (1,)) & ((1 << 56) - 1)
+    grams = ((grams >> (8 * (7 - ORDER))) << 8) | symbols[first:last]
+    for place in range(ORDER):
+        at = begin + place
+        at = at[(at >= first) & (at < np.minimum(end, last))] - first
+        gap = 8 * (ORDER - place)
+        grams[at] = (grams[at] >> (gap + 8) << (gap + 8)) | (GAP << gap) | (grams[at] & 255)
     return text, grams
 
 

@@ -6,13 +6,14 @@ import hashlib
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from sparkwright.llm import (components, digests, lm_scores, main_text, near_dup, neighbours,
                              page_examples, page_tree, ppm, token_rollups, warc)
-from sparkwright.session import fresh_location
+from sparkwright.session import fresh_location, shared_dir
 
 
 def _text(rng, n):
@@ -127,6 +128,35 @@ def test_a_passage_that_the_corpus_repeats_is_cheap(spark):
     assert got[37].score > 0.2 * got[37].base_score and got[37].score > got[38].score
 
 
+def test_scores_are_those_of_one_model_of_all_texts(spark):
+    rng = random.Random(11)
+    words = [_text(rng, 1) for _ in range(200)]
+    rows = [(i, " ".join(rng.choices(words, k=rng.choice([0, 1, 3, 40])))) for i in range(700)]
+    made = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score for r in lm_scores.score_documents(made, made["doc_id"] % 4 != 1).collect()}
+    texts = [b" ".join([*t.encode().lower().split(), ppm.TEXT_END]) for _, t in rows]
+    size = np.array([len(t) for t in texts])
+    text, grams = ppm.text_grams(np.frombuffer(b"".join(texts), np.uint8), np.cumsum(size) - size,
+                                 0, size.sum())
+    distinct, at = np.unique(grams, return_inverse=True)
+    counts = np.bincount(at, text % 4 != 1)
+    low = ppm.low_levels(ppm.shorten(distinct, ppm.LOW_ORDER), counts)
+    expected = np.bincount(text, ppm.log_probabilities(distinct, counts, low)[at])
+    assert [got[i] for i in range(700)] == pytest.approx(expected.tolist(), rel=1e-5)
+
+
+def test_scoring_stores_less_than_the_texts(spark):
+    rng = random.Random(12)
+    words = [_text(rng, 1) for _ in range(20_000)]
+    rows = [(i, " ".join(rng.choices(words, k=400))) for i in range(400)]
+    folder = Path(shared_dir(spark).removeprefix("file:"), "sparkwright")
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = stored()
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    assert lm_scores.score_documents(made, made["doc_id"] % 5 != 1).count() == len(rows)
+    assert stored() - before < sum(len(t.encode()) for _, t in rows)
+
+
 def test_each_row_meets_the_next_one(spark):
     rows = [(i * 7 % 101, f"text {i * 7 % 101}") for i in range(101)]
     made = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
