@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -69,6 +70,29 @@ def test_packing_keeps_every_token_and_fills_sequences(spark, docs):
     assert nothing.count() == 0
 
 
+def test_words_are_encoded_like_whole_texts_and_merged_once():
+    with open(os.path.join(default_tokenizer_dir(), queries.WORD_TOKENIZER)) as file:
+        source = file.read()
+    public = Tokenizer.from_str(source)
+    public.encode_special_tokens = True
+    rng = random.Random(7)
+    # Made up for the test: every Latin letter and mark, and what stands apart from them.
+    signs = [chr(c) for c in range(1, 0x260)]
+    signs += ["́", "ſ", "K", "ẞ", "Σ", "ς", "漢", " ", "　", "'s", "<|endoftext|>"]
+    made = ["a" + c + "B" + c + " " + c + " x" + c for c in signs]
+    made += ["".join(rng.choices(signs + list("aE., \n'!") * 40, k=rng.randint(0, 40)))
+             for _ in range(3000)]
+    encoder = packing.WordEncoder(source)
+    for text, ids in zip(made, encoder.encode(pa.array(made))):
+        assert np.frombuffer(ids, "<u4").tolist() == public.encode(text, add_special_tokens=False).ids
+
+    merged, merge = [], encoder._merge
+    encoder._merge = lambda piece: merged.append(piece) or merge(piece)
+    encoder.encode(pa.array(["Treetops, treetops", None]))
+    encoder.encode(pa.array(["TREETOPS. treetops!?;"]))
+    assert merged.count("treetops") == 1
+
+
 def _plain_stats(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
