@@ -67,8 +67,13 @@ class WordEncoder:
         self._cuts_words = _cuts_words(json.loads(tokenizer_json))
         self._merge = self._tokenizer.model.tokenize
         self._packed = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back the memory that remembered words take."""
         self._pieces = WordMemory(lambda pieces: [self._merged(p) for p in pieces], KEPT_PIECES)
         self._others = WordMemory(self._whole, KEPT_PIECES)
+        pa.default_memory_pool().release_unused()
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [self._spell(found.ids) for found in
@@ -128,7 +133,7 @@ def _cuts_words(config: dict) -> bool:
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per worker process, so words learnt in one task serve the next."""
+    """One encoder per worker process, since a vocabulary takes a while to load."""
     return WordEncoder(tokenizer_json)
 
 
@@ -160,6 +165,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
                 [pa.array(keys, pa.int64()), pa.array(pieces, pa.int32()),
                  pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
                  pa.array(ids, pa.binary())], names=schema.names)
+        encoder.forget()  # the worker process goes on to other tasks
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.col(text).alias("text")).mapInArrow(run, schema)

@@ -93,6 +93,22 @@ def test_words_are_encoded_like_whole_texts_and_merged_once():
     assert merged.count("treetops") == 1
 
 
+def test_a_finished_task_keeps_no_words(spark):
+    with open(os.path.join(default_tokenizer_dir(), queries.WORD_TOKENIZER)) as file:
+        source = file.read()
+
+    class Docs:
+        """Hands out the function that Spark would run in a task."""
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, run, schema: run
+
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["Treetops, 漢字", None]})
+    assert [b.num_rows for b in packing.token_pieces(Docs(), source)(iter([rows]))] == [2]
+    encoder = packing._encoder(source)
+    for memory in (encoder._pieces, encoder._others):
+        assert not memory._recent and not memory._aside
+
+
 def _plain_stats(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
